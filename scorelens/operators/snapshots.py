@@ -1,8 +1,8 @@
 """Keeping one current row per loan, and applying new deliveries to the loan and comparison tables.
 
 The current row of a loan is the one with the latest reporting period, then the latest delivery
-time. It is chosen with a ``max_by`` aggregate rather than a ranking window: the aggregate combines
-map-side, so a loan delivered many times never has all its rows gathered into one task.
+time. It is chosen with a ``max`` aggregate over a struct rather than a ranking window: the aggregate
+combines map-side, so a loan delivered many times never has all its rows gathered into one task.
 """
 
 from __future__ import annotations
@@ -20,14 +20,13 @@ ORDER = ["reporting_period", "delivered_at"]
 def current_rows(df: DataFrame, key: str = KEY, order: list[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` values; identical repeats collapse.
 
-    Rows tied on the key and every ordering column are usually exact repeats; if they differ, one of
-    them is kept.
+    Rows tied on every ordering column are usually exact repeats; when they differ, the greatest
+    whole row (columns compared in table order, NULL lowest) is kept, so the choice is repeatable.
     """
     order = order or ORDER
     cols = df.columns
-    best = df.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order])).alias("_row")
-    )
+    ranked = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in cols])
+    best = df.groupBy(key).agg(F.max(ranked).alias("_row"))
     return best.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 

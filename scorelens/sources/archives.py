@@ -9,13 +9,19 @@ from __future__ import annotations
 
 import io
 import posixpath
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# The archive reader runs on executors; shipping this module's functions by value means executors
+# need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINES = T.StructType(
     [
         T.StructField("source_file", T.StringType()),

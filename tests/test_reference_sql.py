@@ -4,10 +4,22 @@ from __future__ import annotations
 
 import pytest
 
-from scorelens.plans import queries, reference_sql
+from scorelens.plans import analysis, deliveries, pipeline, queries, reference_sql
+from scorelens.streaming import jobs
 from tests.compare import diff_summary, duck, rows_of_duck, rows_of_spark, same_rows
 
-NAMES = [n for n in reference_sql.names() if hasattr(queries, n)]
+MODULES = [queries, analysis, deliveries, pipeline, jobs]
+
+
+def query_function(name: str):
+    for module in MODULES:
+        fn = getattr(module, name, None)
+        if callable(fn) and getattr(fn, "__module__", None) == module.__name__:
+            return fn
+    return None
+
+
+NAMES = [n for n in reference_sql.names() if query_function(n) is not None]
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +31,7 @@ def con(sf001):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_reference_sql(spark, sf001, con, name):
-    df = getattr(queries, name)(spark, sf001)
+    df = query_function(name)(spark, sf001)
     cols, expected = rows_of_duck(con, reference_sql.statement(name))
     assert df.columns == cols
     got = rows_of_spark(df)
