@@ -118,7 +118,7 @@ def comparison_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def delimited_file_scan(spark: SparkSession, files: str | list[str], field_names: list[str]) -> DataFrame:
+def scan_delivery_files(spark: SparkSession, files: str | list[str], field_names: list[str]) -> DataFrame:
     """Typed rows of pipe-delimited delivery files, header handled per file; malformed lines drop."""
     parsed = D.read_delimited_files(spark, files, field_names)
     return D.typed_rows(parsed, ["source_file"])

@@ -1,7 +1,10 @@
-"""Each query with a reference SQL statement returns the same rows as DuckDB running that statement."""
+"""Each query with a reference SQL statement returns the same rows as DuckDB running that statement,
+on the regular tables and on a small copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from scorelens.plans import analysis, deliveries, pipeline, queries, reference_sql
@@ -22,16 +25,21 @@ def query_function(name: str):
 NAMES = [n for n in reference_sql.names() if query_function(n) is not None]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    c = duck(sf001)
+def con(tables_dir):
+    c = duck(tables_dir)
     yield c
     c.close()
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, sf001, con, name):
-    df = query_function(name)(spark, sf001)
+def test_query_matches_reference_sql(spark, tables_dir, con, name):
+    df = query_function(name)(spark, tables_dir)
     cols, expected = rows_of_duck(con, reference_sql.statement(name))
     assert df.columns == cols
     got = rows_of_spark(df)
