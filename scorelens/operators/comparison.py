@@ -26,7 +26,7 @@ from scorelens.functions.expressions import (
     score_difference,
     score_ratio,
 )
-from scorelens.operators.merge import KEY, loan_score_join, merged_key_counts
+from scorelens.operators.merge import KEY, loan_score_join
 from scorelens.schemas import CANDIDATE_COLUMNS, COMPARISON_COLUMNS, VS4_VARIANTS
 
 # Range rules of the comparison table, in order: (rule name, merged column, low, high), inclusive.
@@ -107,19 +107,6 @@ def audit_timestamps(df: DataFrame, as_of: datetime | None = None) -> DataFrame:
     return df.withColumns({"created_at": ts, "updated_at": ts})
 
 
-def _candidates(loans: DataFrame, scores: DataFrame) -> DataFrame:
-    """Merged rows shaped to candidate columns, with every rule evaluated into ``violations``.
-
-    The primary-key rule needs the number of merged rows per key; it comes from per-key counts of each
-    side joined on the same key, so no window has to hold a whole key group.
-    """
-    pk = merged_key_counts(loans, scores).select(KEY, "merged_rows")
-    merged = loan_score_join(loans, scores).join(pk, KEY)
-    rules = [(n, c) for n, _, c in range_rule_exprs() + contract_rule_exprs()]
-    rules.append((PRIMARY_KEY_RULE, F.col("merged_rows") > 1))
-    return merged.select(*conformed_columns(), violations(rules).alias("violations"))
-
-
 def conformed_columns() -> list[Column]:
     """The candidate columns as expressions over merged rows."""
     return [
@@ -149,17 +136,56 @@ def enrich(candidates: DataFrame, as_of: datetime | None = None) -> DataFrame:
     return audit_timestamps(risk_flags(score_features(candidates)), as_of).select(*COMPARISON_COLUMNS)
 
 
+LOAN_SIDE = [
+    "borrower_credit_score",
+    "original_ltv",
+    "original_dti",
+    "original_upb",
+    "original_interest_rate",
+    "loan_purpose",
+    "property_type",
+    "number_of_units",
+    "occupancy_status",
+    "first_time_homebuyer_flag",
+]
+SCORE_SIDE = ["acquisition_quarter", *VS4_VARIANTS]
+
+
+def _one_per_key(df: DataFrame, cols: list[str], name: str) -> DataFrame:
+    """Per key: its row count and, for a key on one row, that row (as a struct)."""
+    return df.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias(f"{name}_rows"), F.first(F.struct(*[F.col(c) for c in cols])).alias(name)
+    )
+
+
 def build_comparison_rows(
     loans: DataFrame, scores: DataFrame, as_of: datetime | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Valid comparison rows and the quarantined candidates with the rules they break.
 
     A key on more than one merged row breaks the primary key; every candidate of such a key is
-    quarantined, since none of them can be chosen as the loan's row.
+    quarantined, since none of them can be chosen as the loan's row. A valid row therefore needs its
+    key on exactly one loan row and one score row, so valid rows come from one aggregation per side
+    (row count and row per key) joined on the key: each input is scanned and shuffled once. Only the
+    keys that repeat go back to the inputs, to list their candidates in the quarantine.
     """
-    cand = _candidates(loans, scores)
-    valid = enrich(cand.where(F.size("violations") == 0).select(*CANDIDATE_COLUMNS), as_of)
-    rejected = cand.where(F.size("violations") > 0)
+    lk = _one_per_key(loans, LOAN_SIDE, "l")
+    sk = _one_per_key(scores, SCORE_SIDE, "s")
+    per_key = lk.join(sk, KEY)
+    single = per_key.where((F.col("l_rows") == 1) & (F.col("s_rows") == 1)).select(
+        KEY, "l.*", "s.*", F.lit(1).cast("bigint").alias("merged_rows")
+    )
+    rules = [(n, c) for n, _, c in range_rule_exprs() + contract_rule_exprs()]
+    rules.append((PRIMARY_KEY_RULE, F.col("merged_rows") > 1))
+    checked = single.select(*conformed_columns(), violations(rules).alias("violations"))
+    valid = enrich(checked.where(F.size("violations") == 0).select(*CANDIDATE_COLUMNS), as_of)
+
+    repeated = per_key.where(F.col("l_rows") * F.col("s_rows") > 1).select(
+        KEY, (F.col("l_rows") * F.col("s_rows")).alias("merged_rows")
+    )
+    repeated_rows = loan_score_join(loans.join(repeated, KEY, "left_semi"), scores).join(repeated, KEY)
+    repeated_checked = repeated_rows.select(*conformed_columns(), violations(rules).alias("violations"))
+    rejected = checked.where(F.size("violations") > 0).unionByName(repeated_checked)
     return valid, rejected
 
 

@@ -177,3 +177,18 @@ def test_current_rows_keeps_latest(spark):
 
     got = {r.loan_identifier: r.delinquency_status for r in current_rows(ls).collect()}
     assert got == {1: "02", 2: "00"}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_valid_and_quarantined_cover_merged_rows(spark, tables):
+    import os
+
+    from scorelens.sources import tables as T
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    ls, sc = T.loans(spark, d), T.scores(spark, d)
+    valid, rejected = CT.build_comparison_rows(ls, sc)
+    assert valid.count() + rejected.count() == M.loan_score_join(ls, sc).count()
+    assert valid.groupBy("loan_identifier").count().where("count > 1").count() == 0
+    pk = rejected.where(F.array_contains("violations", "primary_key")).count()
+    assert pk == CT.rule_violation_counts(ls, sc).where("rule = 'primary_key'").first().violating_rows
