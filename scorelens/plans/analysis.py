@@ -23,7 +23,7 @@ from scorelens.operators import roc as R
 from scorelens.operators import stats as S
 from scorelens.operators.merge import KEY
 from scorelens.schemas import VS4_VARIANTS
-from scorelens.session import fresh_path
+from scorelens.session import fresh_path, materialize
 from scorelens.sources import tables
 
 SCORES = ["fico_score", "vs4_trimerge"]
@@ -78,13 +78,13 @@ def _coef_frame(spark: SparkSession, fitted: list[FittedScore], rows_name: str)
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficient and intercept of each single-score model fit on the training rows."""
-    counts = split_counts(spark, data_dir).checkpoint()
+    counts = materialize(split_counts(spark, data_dir), "split-counts")
     return _coef_frame(spark, fit_scores(counts), "train_rows")
 
 
 def full_cohort_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each single-score model fit on the whole cohort, where the penalized optimum is unique."""
-    cw = C.cohort_weights(tables.loans(spark, data_dir), tables.scores(spark, data_dir)).checkpoint()
+    cw = materialize(C.cohort_weights(tables.loans(spark, data_dir), tables.scores(spark, data_dir)), "cohort-weights")
     fitted = []
     for s in SCORES:
         data = cw.groupBy(s, "is_delinquent").agg(F.sum("weight").alias("weight"))
@@ -116,7 +116,7 @@ def score_probabilities(fitted: list[FittedScore], df: DataFrame) -> DataFrame:
 def model_batch_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Save the fitted models, reload them, and score every cohort row under each."""
     model_dir = model_dir or fresh_path(spark, "score-models")
-    counts = split_counts(spark, data_dir).checkpoint()
+    counts = materialize(split_counts(spark, data_dir), "split-counts")
     fitted = fit_scores(counts)
     for f in fitted:
         MD.save_model(f.model, f"{model_dir}/{f.score}")
@@ -151,7 +151,7 @@ def test_aucs(counts: DataFrame, fitted: list[FittedScore]) -> DataFrame:
 
 
 def test_set_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = split_counts(spark, data_dir).checkpoint()
+    counts = materialize(split_counts(spark, data_dir), "split-counts")
     return test_roc_points(counts, fit_scores(counts))
 
 
@@ -160,19 +160,19 @@ def run_credit_score_analysis(
 ) -> DataFrame:
     """The score comparison report: ``samples, correlation, fico_auc, vs4_auc`` in one row.
 
-    The cohort is reduced once to distinct rows with counts and checkpointed; the correlation, the
+    The cohort is reduced once to distinct rows with counts and written to the shared folder; the correlation, the
     split, both fits and both test AUCs read that table. Models go to ``output_dir/models/<score>``;
     the tables behind the charts (FICO histogram per class, FICO-VS4 pair counts, ROC points per
     model) go to ``output_dir/charts/<name>`` as Parquet.
     """
     spark = cohort.sparkSession
-    counts = MD.split_counts(cohort, seed=seed, test_fraction=test_fraction).checkpoint()
+    counts = materialize(MD.split_counts(cohort, seed=seed, test_fraction=test_fraction), "split-counts")
     fitted = fit_scores(counts)
     for f in fitted:
         MD.save_model(f.model, f"{output_dir}/models/{f.score}")
 
     weights = counts.groupBy("fico_score", "vs4_trimerge", "is_delinquent").agg(F.sum("rows").alias("weight"))
-    weights = weights.checkpoint()
+    weights = materialize(weights, "cohort-weights")
     charts = {
         "fico_histogram": S.class_histogram(weights),
         "score_pairs": S.score_pair_density(weights),
@@ -209,10 +209,10 @@ def sampled_score_correlation(spark: SparkSession, data_dir: str, n: int = 100_0
     """Correlation of FICO and VS4 on a uniform sample, without replacement, of min(n, cohort) rows.
 
     Each cohort row gets a seeded uniform key; the rows with the n smallest keys form the sample. The
-    keyed rows are checkpointed so every pass sees the same keys, and the cut is found from counts per
+    keyed rows are written once so every pass sees the same keys, and the cut is found from counts per
     key bucket, so no task sorts more than one bucket's rows.
     """
-    keyed = _cohort(spark, data_dir).select("fico_score", "vs4_trimerge", F.rand(seed).alias("u")).checkpoint()
+    keyed = materialize(_cohort(spark, data_dir).select("fico_score", "vs4_trimerge", F.rand(seed).alias("u")), "keyed-cohort")
     keyed = keyed.withColumn("bucket", F.floor(F.col("u") * (1 << MD.BUCKET_BITS)).cast("int"))
     counts = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("bucket_rows"))
     w = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -265,7 +265,7 @@ def score_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_delinquent",
         "weight",
     ).where(F.col("value").isNotNull())
-    long = long.checkpoint()
+    long = materialize(long, "score-variants")
     moments = long.groupBy("score").agg(
         *moment_aggs("m", "value", "weight"),
         *comoment_aggs("c", "value", "fico", "weight"),

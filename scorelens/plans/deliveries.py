@@ -12,7 +12,7 @@ from scorelens.operators import comparison as CT
 from scorelens.operators import merge as M
 from scorelens.operators import snapshots as SN
 from scorelens.schemas import LOAN_COLUMNS
-from scorelens.session import fresh_path
+from scorelens.session import fresh_path, materialize
 from scorelens.sources import delimited as D
 from scorelens.sources import tables
 
@@ -86,7 +86,7 @@ def run_snapshot_upsert(existing: DataFrame, delivered: DataFrame, output: str)
     The new table is complete in ``output`` before anyone reads it; the previous table is not touched,
     so readers see the old or the new version, never a mix.
     """
-    before = SN.current_rows(existing).checkpoint()
+    before = materialize(SN.current_rows(existing), "snapshot-before")
     after = SN.snapshot_upsert(before, delivered)
     after.write.mode("overwrite").parquet(output)
     spark = existing.sparkSession
@@ -110,10 +110,10 @@ def comparison_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison table after merging in rows built from the next monthly delivery."""
     load_time = datetime.now(timezone.utc).replace(tzinfo=None)
     existing, _ = CT.build_comparison_rows(tables.loans(spark, data_dir), tables.scores(spark, data_dir), load_time)
-    existing = existing.checkpoint()
+    existing = materialize(existing, "comparison-existing")
     batch, _ = comparison_batch(spark, data_dir, datetime.now(timezone.utc).replace(tzinfo=None))
     out = fresh_path(spark, "comparison-upsert")
-    merged = SN.comparison_upsert(existing, batch.checkpoint(), datetime.now(timezone.utc).replace(tzinfo=None))
+    merged = SN.comparison_upsert(existing, materialize(batch, "comparison-batch"), datetime.now(timezone.utc).replace(tzinfo=None))
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

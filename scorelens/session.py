@@ -55,3 +55,14 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run's output."""
     return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Compute ``df`` once, write it as Parquet under the shared folder, and read it back.
+
+    This cuts the lineage the way a checkpoint does, but the plan runs a single time, later reads
+    are column-pruned, and the files survive the loss of any executor.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
