@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelens.operators import comparison as CT
-from scorelens.operators import merge as M
 from scorelens.operators import snapshots as SN
 from scorelens.schemas import LOAN_COLUMNS
 from scorelens.session import fresh_path, materialize
@@ -123,6 +122,3 @@ def scan_delivery_files(spark: SparkSession, files: str | list[str], field_names
     parsed = D.read_delimited_files(spark, files, field_names)
     return D.typed_rows(parsed, ["source_file"])
 
-
-def glossary_loan_names(spark: SparkSession, data_dir: str) -> list[str]:
-    return M.glossary_names(tables.glossary(spark, data_dir))

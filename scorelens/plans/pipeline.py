@@ -116,7 +116,7 @@ def run_end_to_end(
     data_dir: str,
     output: str,
     jdbc_url: str | None = None,
-    jdbc_table: str = "cirt_vantagescore_merged",
+    jdbc_table: str = "merged_loan_scores",
     jdbc_properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Merge, optionally load a database, then report the score comparison, as one application.

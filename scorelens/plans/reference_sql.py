@@ -1,4 +1,4 @@
-"""Plain SQL statements of what some queries return, kept beside the queries as their test oracle.
+"""Plain SQL statements of what some queries return, kept beside the queries as the expected results their tests check.
 
 Each ``sql/<query>.sql`` file states the result of the query of the same name over views named after
 the input tables, in a dialect DuckDB runs. They are specifications, not part of any job.

@@ -41,7 +41,7 @@ v AS (
          CASE WHEN f[29] = '' THEN NULL ELSE f[29] END AS modification_flag
   FROM p
 ),
-judged AS (
+classified AS (
   SELECT *,
     CASE WHEN is_header THEN 'header'
          WHEN regexp_full_match(t, '\s*') THEN 'blank'
@@ -67,4 +67,4 @@ judged AS (
          ELSE 'valid' END AS status
   FROM v
 )
-SELECT loan_identifier, reporting_period, seller_name, servicer_name, original_interest_rate, current_interest_rate, original_upb, current_upb, original_loan_term, origination_date, first_payment_date, loan_age, original_ltv, original_cltv, number_of_borrowers, original_dti, borrower_credit_score, coborrower_credit_score, first_time_homebuyer_flag, loan_purpose, property_type, number_of_units, occupancy_status, property_state, zip3, mortgage_insurance_pct, channel, delinquency_status, modification_flag, source_file FROM judged WHERE status = 'valid'
+SELECT loan_identifier, reporting_period, seller_name, servicer_name, original_interest_rate, current_interest_rate, original_upb, current_upb, original_loan_term, origination_date, first_payment_date, loan_age, original_ltv, original_cltv, number_of_borrowers, original_dti, borrower_credit_score, coborrower_credit_score, first_time_homebuyer_flag, loan_purpose, property_type, number_of_units, occupancy_status, property_state, zip3, mortgage_insurance_pct, channel, delinquency_status, modification_flag, source_file FROM classified WHERE status = 'valid'

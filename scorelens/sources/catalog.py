@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorelens.schemas import COMPARISON_COMMENTS
 
@@ -85,6 +84,3 @@ def publish_comparison_table(
 def column_comments(spark: SparkSession, qualified: str) -> dict[str, str]:
     return {c.name: c.description for c in spark.catalog.listColumns(qualified)}
 
-
-def quarter_filter(df: DataFrame, quarter: str) -> DataFrame:
-    return df.where(F.col("acquisition_quarter") == quarter)

@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from scorelens.operators import comparison as CT
 from scorelens.operators import merge as M
 from scorelens.operators import snapshots as SN
 from scorelens.plans import deliveries, pipeline, queries
