@@ -244,3 +244,23 @@ def divergence_risk_profile(table: DataFrame) -> DataFrame:
         F.count_if(F.col("high_ltv_flag")).alias("high_ltv_count"),
         F.count_if(F.col("high_dti_flag")).alias("high_dti_count"),
     )
+
+
+def score_band_migration(cw: DataFrame, key: str = "acquisition_quarter", width: int = 20) -> DataFrame:
+    """Per group: cohort rows, rows whose ``width``-point FICO band and VS4 band differ, that share,
+    and the mean absolute number of bands between them; sizes how often the two scores would put a
+    borrower in different pricing tiers."""
+    fb = F.floor(F.col("fico_score") / width)
+    vb = F.floor(F.col("vs4_trimerge") / width)
+    g = cw.groupBy(key).agg(
+        F.sum(W).cast("bigint").alias("loan_count"),
+        F.sum(F.when(fb != vb, F.col(W)).otherwise(0)).cast("bigint").alias("moved_count"),
+        F.sum(F.col(W) * F.abs(fb - vb)).alias("band_steps"),
+    )
+    return g.select(
+        key,
+        "loan_count",
+        "moved_count",
+        (F.col("moved_count") / F.col("loan_count")).alias("moved_share"),
+        (F.col("band_steps") / F.col("loan_count")).alias("avg_band_shift"),
+    )

@@ -242,3 +242,9 @@ def divergence_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def divergence_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.divergence_risk_profile(comparison_rows(spark, data_dir))
+
+
+def score_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per acquisition quarter as delivered: how many cohort loans change 20-point band from FICO to VS4."""
+    cw = _weights(spark, data_dir, score_attrs={"acquisition_quarter": F.col("acquisition_quarter")})
+    return S.score_band_migration(cw)
