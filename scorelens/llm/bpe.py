@@ -85,8 +85,6 @@ class WordCodec:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.visible = ByteLevel(add_prefix_space=False, use_regex=False)
-        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.names = [(self.tokenizer.id_to_token(i) or "").encode() for i in range(size)]
         self._forget()
 
     def _forget(self) -> None:
@@ -158,13 +156,6 @@ class WordCodec:
             return [token.id for token in self.model.tokenize(self.visible.pre_tokenize_str(text)[0][0])]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def decode(self, ids: bytes) -> str:
-        """The text that the tokenizer's own decoding gives, special tokens included."""
-        numbers = np.frombuffer(ids, "<u4").tolist()
-        if self.tokenizer.decoder is not None:
-            return self.tokenizer.decode(numbers, skip_special_tokens=False)
-        return b" ".join(map(self.names.__getitem__, numbers)).decode()
-
 
 # Parts that the merges apply to as they are, and those whose bytes are first shown as characters.
 _PLAIN = re.compile(r"(?:[a-z]+|[0-9]|[!-&(-/:-@\[-`{-~]+)\Z")
@@ -177,6 +168,17 @@ def codec(path: str) -> WordCodec:
     return WordCodec(path)
 
 
+@functools.cache
+def decoder(path: str) -> Callable[[bytes], str]:
+    """Turns ids into the text that the tokenizer's own decoding gives, special tokens included."""
+    tokenizer = Tokenizer.from_file(path)
+    if tokenizer.decoder is not None:
+        return lambda ids: tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
+    size = tokenizer.get_vocab_size(with_added_tokens=True)
+    names = [(tokenizer.id_to_token(i) or "").encode() for i in range(size)]
+    return lambda ids: b" ".join(map(names.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode()
+
+
 def encode_tree(text: str, encode: Callable[[str], Tokens], leaf: int = LEAF_CHARS) -> Tokens:
     """Tokens of ``text``, its halves encoded apart and joined."""
     if len(text) <= leaf:
@@ -237,7 +239,7 @@ def _encoded(docs: DataFrame, path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(path)
-        for batch in batches:
+        for batch in ta.portions(batches, len(names) - 1):
             ids = own.encode(batch.column(batch.num_columns - 1))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], names=names)
 
@@ -309,9 +311,9 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     """Add ``decoded``, the text that ``token_ids`` stand for, special tokens included."""
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(path)
-        for batch in batches:
-            texts = [own.decode(ids) for ids in batch.column(at).to_pylist()]
+        turned = decoder(path)
+        for batch in ta.portions(batches, at):
+            texts = [turned(ids) for ids in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=names)
 
     at, names = encoded.columns.index("token_ids"), [*encoded.columns, "decoded"]

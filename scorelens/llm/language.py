@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from scorelens.llm import text_arrays as ta
 from scorelens.llm.linear import Ftrl, probabilities, temperature
 
 UNDETERMINED = "und"
@@ -74,7 +75,7 @@ def _document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(N_FEATURES + 1, np.int64)
-        for batch in batches:
+        for batch in ta.portions(batches, 0):
             for text in batch.column(0).to_pylist():
                 found[:-1] += _counts(text) > 0
                 found[-1] += 1
@@ -108,7 +109,7 @@ def train(labelled: DataFrame) -> LanguageModel | None:
     sample = labelled.where(place < share[F.col("lang")])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.portions(batches, 0):
             rows = [(t, lang) for t, lang in zip(*(c.to_pylist() for c in batch.columns)) if _has_letter(t)]
             counts = [_counts(t) for t, _ in rows]
             seen = [np.flatnonzero(c) for c in counts]
@@ -154,7 +155,7 @@ def predict(docs: DataFrame, model: LanguageModel | None, keep: dict[str, Column
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in ta.portions(batches, len(names) - 2):
             found, scores = [], []
             for text in batch.column(batch.num_columns - 1).to_pylist():
                 if model is None or not _has_letter(text):

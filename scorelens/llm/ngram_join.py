@@ -67,7 +67,7 @@ def ngram_sets(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, ``n_shingles`` and a 128-bit fingerprint of its set of n-grams."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.portions(batches, 1):
             parts = [(sizes, *_fingerprints(grams, sizes)) for grams, sizes in _sets(batch.column(1))]
             if parts:
                 columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*parts)]
@@ -184,7 +184,7 @@ def _with_ngrams(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turns = ta.mix(np.arange(1, SIGNATURES + 1, dtype=np.uint64))
-        for batch in batches:
+        for batch in ta.portions(batches, 1):
             first = 0
             for grams, sizes in _sets(batch.column(1)):
                 ends = np.cumsum(sizes)

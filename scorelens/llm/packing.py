@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from scorelens.llm import text_arrays as ta
 from scorelens.llm.bpe import codec
 from scorelens.session import materialize
 
@@ -37,7 +38,7 @@ def token_pieces(docs: DataFrame, path: str, max_tokens: int = MAX_TOKENS) -> Da
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(path)
-        for batch in batches:
+        for batch in ta.portions(batches, 1):
             row, piece, length, crc = [], [], [], []
             for at, ids in enumerate(own.encode(batch.column(1)).to_pylist()):
                 ids += _END

@@ -82,7 +82,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     names = ["doc_id", "lang", "source"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.portions(batches, 3):
             parts = [_block_counts(block) for block in ta.blocks(batch.column(3))]
             if parts:
                 counts = [pa.array(np.concatenate([p[c] for p in parts]), pa.int64()) for c in _COUNTS]

@@ -7,14 +7,15 @@ counts as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes handled at once; a longer text is handled alone.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -81,6 +82,19 @@ def blocks(column: pa.Array) -> Iterator[Block]:
         row = last
 
 
+def portions(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the texts in ``column`` take about ``BLOCK_BYTES`` each, which bounds a worker's memory."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes.astype(np.int64))
+        row = 0
+        while row < len(ends):
+            done = int(ends[row - 1]) if row else 0
+            last = max(int(np.searchsorted(ends, done + BLOCK_BYTES, side="right")), row + 1)
+            yield batch.slice(row, last - row)
+            row = last
+
+
 class Spans(NamedTuple):
     """Words or lines of a block: byte range, row and 64-bit content hash of each."""
 

@@ -51,7 +51,7 @@ def train(labelled: DataFrame) -> ToxicityModel | None:
     """Learn from rows of ``text`` and ``toxic`` (0 or 1); None unless both labels occur."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.portions(batches, 0):
             held = []
             for block in ta.blocks(batch.column(0)):
                 row, feature = _features(block)
@@ -103,7 +103,7 @@ def score(docs: DataFrame, model: ToxicityModel | None, keep: dict[str, Column])
         weights = np.zeros(N_FEATURES)
         if model is not None:
             weights[model.features] = model.values
-        for batch in batches:
+        for batch in ta.portions(batches, len(names) - 2):
             scores = [np.zeros(0)]
             for block in ta.blocks(batch.column(batch.num_columns - 1)):
                 row, feature = _features(block)
