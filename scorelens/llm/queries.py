@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from scorelens.llm import bpe, language, ngram_join, packing, pii, quality, sharding, toxicity
+from scorelens.llm import bpe, language, ngram_join, packing, pii, quality, sharding, toxicity, vectors, warc
+from scorelens.session import fresh_path
 from scorelens.sources.tables import read_table
 
 
@@ -90,3 +91,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_ngram_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group near-duplicate documents by shared five-word shingles: doc_id, n_shingles, component_id."""
     return ngram_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link near-duplicate embeddings of the same label: vec_id, n_links, component_id, kept."""
+    return vectors.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, index them by URL, find each one in the index and read its record back."""
+    pages = read_table(spark, data_dir, "pages")
+    folder = fresh_path(spark, "archives")
+    captures = warc.write_archives(pages, folder)
+    index = warc.write_index(captures, folder)
+    found = warc.look_up(captures.select("key", "page_id"), index, folder)
+    return warc.read_records(found, folder).drop("payload")
