@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from scorelens.llm import text_arrays as ta
 from scorelens.llm.linear import Ftrl, probabilities, temperature
@@ -171,6 +171,6 @@ def predict(docs: DataFrame, model: LanguageModel | None, keep: dict[str, Column
                 names=names,
             )
 
-    narrow = docs.select(*[c.alias(name) for name, c in keep.items()], F.col("text").cast("string").alias("text"))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields[:-1]]
-    return narrow.mapInArrow(label, ", ".join([*fields, "lang_pred string", "score double"]))
+    narrow = docs.select(*[c.alias(name) for name, c in keep.items()], F.col("text").cast("string").alias("whole text"))
+    added = [T.StructField(name, kind) for name, kind in [("lang_pred", T.StringType()), ("score", T.DoubleType())]]
+    return narrow.mapInArrow(label, T.StructType([*narrow.schema.fields[:-1], *added]))
