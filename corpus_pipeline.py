@@ -24,8 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that score as toxic; the model learns from the labelled ones among ``docs``."""
     model = toxicity.train(toxicity.labelled_sample(docs, read_table(spark, data_dir, "labels")))
-    columns = {name: F.col(f"`{name}`") for name in docs.columns}
-    return toxicity.score(docs, model, columns).where("predicted = 0").select(docs.columns)
+    return toxicity.score(docs, model, {"document": F.struct("*")}).where("predicted = 0").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
