@@ -27,6 +27,8 @@ WORDS = 5
 MIN_PERCENT = 75
 # Entries of the incidence matrix in one block of n-grams, about.
 BLOCK_ENTRIES = 1 << 22
+# Blocks at least, so that small products are computed in parallel too.
+MIN_BLOCKS = 32
 # Representatives that a document is compared with, one for each smallest hash of its n-grams.
 SIGNATURES = 6
 # Cells of the filter that keeps most discarded documents' text from being read again.
@@ -167,6 +169,10 @@ def _set_blocks(sets: DataFrame, blocks: int) -> DataFrame:
     return sets.select("doc_id", "component", "grams").mapInArrow(pack, _BLOCK_SCHEMA)
 
 
+def _blocks(entries: int) -> int:
+    return max(MIN_BLOCKS, entries // BLOCK_ENTRIES + 1)
+
+
 def _large_enough(shared: Column, size: Column) -> Column:
     """Whether a document that shares so many n-grams can have a partner: the union is at least its size."""
     return 100 * shared >= MIN_PERCENT * size
@@ -247,10 +253,16 @@ def _remaining_pairs(sets: DataFrame) -> DataFrame:
     return met.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
 
-def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _open_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Those documents that share enough n-grams with other components to have a partner there."""
     found = connected_components(links).withColumnRenamed("node", "doc_id")
-    return sets.drop("component").join(found, "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
+    grouped = sets.drop("marks").join(found, "doc_id", "left")
+    grouped = materialize(grouped.withColumn("component", F.coalesce("component", "doc_id")), "ngram-groups")
+    entries = grouped.agg(F.sum(F.size("grams"))).first()[0] or 0
+    shared = _shared_ngrams(_set_blocks(grouped, _blocks(entries)))
+    enough = _large_enough(F.col("shared"), F.size("grams"))
+    return materialize(
+        grouped.join(shared, F.col("doc_id") == F.col("owner")).where(enough).drop("owner", "shared"), "ngram-open"
     )
 
 
@@ -268,7 +280,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         sets.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("head")), "ngram-distinct"
     )
     entries = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    shared = _shared_ngrams(_text_blocks(docs, entries // BLOCK_ENTRIES + 1))
+    shared = _shared_ngrams(_text_blocks(docs, _blocks(entries)))
     chosen = materialize(
         distinct.join(shared, F.col("print_a") == F.col("owner"))
         .where(_large_enough(F.col("shared"), F.col("n_shingles")))
@@ -277,14 +289,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
     grams = materialize(_with_ngrams(docs, chosen), "ngram-lists")
     links = materialize(_similar(_representative_pairs(grams), grams), "ngram-links")
-    grouped = materialize(_grouped(grams, links).drop("marks"), "ngram-groups")
-
-    left = chosen.agg(F.sum("n_shingles")).first()[0] or 0
-    crossing = _shared_ngrams(_set_blocks(grouped, left // BLOCK_ENTRIES + 1))
-    open_sets = grouped.join(crossing, F.col("doc_id") == F.col("owner")).where(
-        _large_enough(F.col("shared"), F.size("grams"))
-    )
-    open_sets = materialize(open_sets.drop("owner", "shared"), "ngram-open")
+    open_sets = _open_sets(grams, links)
     more = materialize(_similar(_remaining_pairs(open_sets), open_sets), "ngram-links")
     found = connected_components(links.unionByName(more)).select(F.col("node").alias("head"), "component")
     heads = distinct.join(found, "head", "left").withColumn("component", F.coalesce("component", "head"))
