@@ -33,11 +33,6 @@ def delinquency_label(df: DataFrame, status: str = STATUS, name: str = "is_delin
     return df.withColumn(name, F.when(status_is_whole(status), status_is_delinquent(status)))
 
 
-def class_filter(df: DataFrame, label_value: int, label: str = "is_delinquent") -> DataFrame:
-    """Keep the rows of one class: 0 for current loans, 1 for delinquent ones."""
-    return df.where(F.col(label) == F.lit(label_value))
-
-
 def cohort_loans(loans: DataFrame, score_range: tuple[int, int] = (SCORE_MIN, SCORE_MAX)) -> DataFrame:
     """Loan rows with FICO in range and a whole-number status; the filter reaches the Parquet scan."""
     lo, hi = score_range

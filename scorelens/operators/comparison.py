@@ -8,7 +8,7 @@ names of the rules they break rather than failing the load.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,7 +102,12 @@ def risk_flags(
 
 
 def audit_timestamps(df: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Set created_at and updated_at to the load time, or to ``as_of`` for repeatable output."""
+    """Set created_at and updated_at to the load time, or to ``as_of`` for repeatable output.
+
+    A time without a zone is in UTC, whatever the zone of the machine that plans the job.
+    """
+    if as_of is not None and as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=timezone.utc)
     ts = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
     return df.withColumns({"created_at": ts, "updated_at": ts})
 

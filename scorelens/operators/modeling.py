@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorelens.session import materialize
+
 LABEL = "is_delinquent"
 SPLIT_COLUMNS = ["loan_identifier", "fico_score", "vs4_trimerge", "delinquency_status", LABEL]
 # Hash buckets used to find each class's cut point: the top 16 bits of a 64-bit hash.
@@ -45,6 +47,7 @@ def split_counts(
     distinct = cohort.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"))
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
     distinct = distinct.withColumns({"h": h, "bucket": F.shiftright(h, 64 - BUCKET_BITS).cast("int")})
+    distinct = materialize(distinct, "split-rows")  # counted and marked below; the cohort is joined once
 
     per_bucket = distinct.groupBy(label, "bucket").agg(F.sum("rows").alias("bucket_rows"))
     by_bucket = Window.partitionBy(label).orderBy("bucket")

@@ -62,7 +62,12 @@ def score_auc(df: DataFrame, scores: list[str], groups: list[str] | None = None)
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    return auc_from_counts(stacked, [*groups, "score"])
+    found = auc_from_counts(stacked, [*groups, "score"])
+    if groups:
+        return found
+    # Without groups every score has its row, even if no row of the cohort does.
+    names = df.sparkSession.createDataFrame([(s,) for s in scores], "score string")
+    return names.join(found, "score", "left").fillna(0, ["positives", "negatives"])
 
 
 def roc_points(counts: DataFrame, groups: list[str], ascending: bool, drop_intermediate: bool = True) -> DataFrame:

@@ -265,7 +265,8 @@ def score_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_delinquent",
         "weight",
     ).where(F.col("value").isNotNull())
-    long = materialize(long, "score-variants")
+    grouped = long.groupBy("score", "value", "fico", "is_delinquent").agg(F.sum("weight").alias("weight"))
+    long = materialize(grouped, "score-variants")
     moments = long.groupBy("score").agg(
         *moment_aggs("m", "value", "weight"),
         *comoment_aggs("c", "value", "fico", "weight"),
@@ -278,4 +279,6 @@ def score_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         comoment_corr("c").alias("fico_correlation"),
     )
     auc = R.auc_from_counts(R.value_counts(long, "value", ["score"]), ["score"]).select("score", "auc")
-    return moments.join(auc, "score", "left").select("score", "rows", "mean", "stddev", "fico_correlation", "auc")
+    every = loans.sparkSession.createDataFrame([(n,) for n in names], "score string")
+    found = every.join(moments, "score", "left").join(auc, "score", "left").fillna(0, ["rows"])
+    return found.select("score", "rows", "mean", "stddev", "fico_correlation", "auc")

@@ -14,6 +14,7 @@ from scorelens.schemas import LOAN_COLUMNS
 from scorelens.session import fresh_path, materialize
 from scorelens.sources import delimited as D
 from scorelens.sources import tables
+from scorelens.streaming import common as versions
 
 LINE_KEYS = ["source_file", "line_number"]
 
@@ -79,23 +80,40 @@ def loan_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return SN.current_rows(tables.loans(spark, data_dir))
 
 
-def run_snapshot_upsert(existing: DataFrame, delivered: DataFrame, output: str) -> DataFrame:
-    """Write the loan table after a delivery to ``output`` and return the inserted/updated/unchanged counts.
+def publish_version(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the next version of the table under ``root`` and read it back.
 
-    The new table is complete in ``output`` before anyone reads it; the previous table is not touched,
-    so readers see the old or the new version, never a mix.
+    Readers take the newest complete version, so they see the old table or the new one, never a mix, and
+    a write that stops half way changes nothing.
     """
-    before = materialize(SN.current_rows(existing), "snapshot-before")
-    after = SN.snapshot_upsert(before, delivered)
-    after.write.mode("overwrite").parquet(output)
-    spark = existing.sparkSession
-    return SN.upsert_counts(before, spark.read.parquet(output))
+    spark = df.sparkSession
+    latest = versions.latest_version(spark, root)
+    path = versions.version_path(root, 0 if latest is None else latest + 1)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def current_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete version of the table under ``root``, or None if it has none."""
+    latest = versions.latest_version(spark, root)
+    return None if latest is None else spark.read.parquet(versions.version_path(root, latest))
+
+
+def run_snapshot_upsert(existing: DataFrame, delivered: DataFrame, table: str) -> DataFrame:
+    """Apply a delivery to the versioned loan table and return the inserted, updated and unchanged counts.
+
+    ``existing`` gives the first version where the table has none yet.
+    """
+    before = current_version(existing.sparkSession, table)
+    if before is None:
+        before = publish_version(SN.current_rows(existing), table)
+    return SN.upsert_counts(before, publish_version(SN.snapshot_upsert(before, delivered), table))
 
 
 def loan_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fresh_path(spark, "loan-snapshots")
-    run_snapshot_upsert(tables.loans(spark, data_dir), delivered_rows(spark, data_dir), out)
-    return spark.read.parquet(out)
+    table = fresh_path(spark, "loan-snapshots")
+    run_snapshot_upsert(tables.loans(spark, data_dir), delivered_rows(spark, data_dir), table)
+    return current_version(spark, table)
 
 
 def comparison_batch(
@@ -105,20 +123,42 @@ def comparison_batch(
     return CT.build_comparison_rows(delivered_rows(spark, data_dir), tables.scores(spark, data_dir), batch_time)
 
 
+def run_comparison_upsert(
+    existing: DataFrame, batch: DataFrame, quarantined: DataFrame, batch_time: datetime, root: str
+) -> DataFrame:
+    """Merge a batch into the versioned comparison table; return inserted, updated and unchanged counts.
+
+    The table lies under ``root/table``, and ``existing`` gives its first version where it has none yet.
+    Rows of the batch that break a rule change nothing and are added to ``root/quarantine``.
+    """
+    table = f"{root}/table"
+    before = current_version(existing.sparkSession, table)
+    if before is None:
+        before = publish_version(existing, table)
+    batch = materialize(batch, "comparison-batch")
+    quarantined.withColumn("batch_time", F.lit(batch_time)).write.mode("append").parquet(f"{root}/quarantine")
+    counts = materialize(SN.comparison_upsert_counts(before, batch), "comparison-counts")
+    publish_version(SN.comparison_upsert(before, batch, batch_time), table)
+    return counts
+
+
 def comparison_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison table after merging in rows built from the next monthly delivery."""
-    load_time = datetime.now(timezone.utc).replace(tzinfo=None)
-    existing, _ = CT.build_comparison_rows(tables.loans(spark, data_dir), tables.scores(spark, data_dir), load_time)
-    existing = materialize(existing, "comparison-existing")
-    batch, _ = comparison_batch(spark, data_dir, datetime.now(timezone.utc).replace(tzinfo=None))
-    out = fresh_path(spark, "comparison-upsert")
-    merged = SN.comparison_upsert(existing, materialize(batch, "comparison-batch"), datetime.now(timezone.utc).replace(tzinfo=None))
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
-def scan_delivery_files(spark: SparkSession, files: str | list[str], field_names: list[str]) -> DataFrame:
-    """Typed rows of pipe-delimited delivery files, header handled per file; malformed lines drop."""
+    root = fresh_path(spark, "comparison-upsert")
+    batch_time = datetime.now(timezone.utc)
+    existing, _ = CT.build_comparison_rows(tables.loans(spark, data_dir), tables.scores(spark, data_dir), batch_time)
+    run_comparison_upsert(existing, *comparison_batch(spark, data_dir, batch_time), batch_time, root)
+    return current_version(spark, f"{root}/table")
+
+
+def scan_delivery_files(
+    spark: SparkSession, files: str | list[str], field_names: list[str], quarantine: str | None = None
+) -> DataFrame:
+    """Typed rows of pipe-delimited delivery files, header handled per file.
+
+    Malformed lines are written to the ``quarantine`` folder with their file, reason and text.
+    """
     parsed = D.read_delimited_files(spark, files, field_names)
+    rejected = D.rejected_lines(parsed, ["source_file"])
+    rejected.write.parquet(quarantine or fresh_path(spark, "scan-quarantine"))
     return D.typed_rows(parsed, ["source_file"])
-

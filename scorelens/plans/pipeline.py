@@ -127,7 +127,8 @@ def run_end_to_end(
     the same outputs as one uninterrupted run; an incomplete stage is rewritten from scratch.
     """
     merged_path = f"{output}/merged"
-    if not PQ.is_complete(spark, merged_path):
+    # The merge counts are part of the merge: without them it runs again.
+    if not (PQ.is_complete(spark, merged_path) and PQ.is_complete(spark, f"{output}/merge_report")):
         report = run_loan_score_merge(
             tables.loans(spark, data_dir),
             tables.scores(spark, data_dir),

@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from scorelens.schemas import LOAN_FIELDS
 
 WHOLE = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# A decimal with no more significant decimals than {scale}.
+DECIMAL = r"^[+-]?([0-9]+([.][0-9]{{0,{scale}}}0*)?|[.](?=[0-9])[0-9]{{0,{scale}}}0*)$"
 MONTH = r"^(0[1-9]|1[0-2])[0-9]{4}$"
 
 VALID, HEADER, REJECTED = "valid", "header", "rejected"
@@ -34,7 +35,7 @@ def _parse_field(raw: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         return F.when(raw.rlike(WHOLE), raw.try_cast(dtype))
     if isinstance(dtype, T.DecimalType):
-        return F.when(raw.rlike(DECIMAL), raw.try_cast(dtype))
+        return F.when(raw.rlike(DECIMAL.format(scale=dtype.scale)), raw.try_cast(dtype))
     if isinstance(dtype, T.DateType):
         return F.when(
             raw.rlike(MONTH),
@@ -86,12 +87,14 @@ def parse_lines(lines: DataFrame, field_names: list[str], line_col: str = "line"
         .when(F.col("_bad"), "bad_value")
     )
     judged = flags.select("*", status.alias("status"), reason.cast("string").alias("reason"))
-    return judged.select(
+    typed = judged.select(
         *lines.columns,
         "status",
         "reason",
         *[F.when(F.col("status") == VALID, F.col(f"_v{i}")).cast(dt).alias(n) for i, (n, dt) in enumerate(LOAN_FIELDS)],
     )
+    # A filter on the result must not be moved before the parsing, which would then run once per field.
+    return typed.select(F.inline(F.array(F.struct("*"))))
 
 
 def typed_rows(parsed: DataFrame, extra: list[str]) -> DataFrame:

@@ -10,16 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from scorelens.sources import tables
 from scorelens.sources.parquet import is_complete
 
 
+def table_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern that stream the whole of table ``name``.
+
+    A table stored as a folder of part files is streamed from that folder. A table stored as one file
+    is streamed from the folder that holds it, since a stream reads folders only.
+    """
+    path, fs = _fs(spark, tables.table_path(data_dir, name))
+    if fs.getFileStatus(path).isDirectory():
+        return tables.table_path(data_dir, name), "*.parquet"
+    return data_dir, f"{name}.parquet"
+
+
 def file_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, glob: str, files_per_batch: int | None = 1
+    spark: SparkSession, folder: str, schema: T.StructType, glob: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files matching ``glob`` in ``folder`` as a stream, ``files_per_batch`` files per batch."""
+    """Parquet files matching ``glob`` in ``folder`` as a stream.
+
+    A batch takes all files that have arrived, or ``files_per_batch`` at most: each batch of an upsert or
+    a summary costs a pass over the table it maintains, so fewer, larger batches are cheaper.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch or 1_000_000)
     return reader.parquet(folder)
 
 

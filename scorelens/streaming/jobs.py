@@ -47,7 +47,7 @@ def run_delivery_stream(
     field_names: list[str],
     output: str,
     glob: str = "*.parquet",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Parse arriving delivery lines; append typed rows to ``output/rows`` and bad lines to
     ``output/quarantine``, one folder per batch, with progress in ``output/_checkpoint``."""
@@ -66,7 +66,8 @@ def run_delivery_stream(
 def loan_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every valid delivery line, ingested as a stream."""
     out = fresh_path(spark, "delivery-stream")
-    run_delivery_stream(spark, data_dir, glossary_fields(spark, data_dir), out, glob="loan_lines.parquet")
+    source, glob = common.table_source(spark, data_dir, "loan_lines")
+    run_delivery_stream(spark, source, glossary_fields(spark, data_dir), out, glob=glob)
     return common.read_batches(spark, f"{out}/rows", INGESTED)
 
 
@@ -77,7 +78,7 @@ def run_score_stream_merge(
     loan_names: list[str],
     output: str,
     glob: str = "*.parquet",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Join arriving score rows to the static loan table and append merged rows to ``output/rows``.
 
@@ -92,12 +93,13 @@ def run_score_stream_merge(
 def score_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "score-stream-merge")
     names = M.glossary_names(tables.glossary(spark, data_dir))
-    run_score_stream_merge(spark, data_dir, tables.loans(spark, data_dir), names, out, glob="vantage_scores.parquet")
+    source, glob = common.table_source(spark, data_dir, "vantage_scores")
+    run_score_stream_merge(spark, source, tables.loans(spark, data_dir), names, out, glob=glob)
     return spark.read.parquet(f"{out}/rows")
 
 
 def run_status_stream(
-    spark: SparkSession, source: str, output: str, glob: str = "*.parquet", files_per_batch: int | None = 1
+    spark: SparkSession, source: str, output: str, glob: str = "*.parquet", files_per_batch: int | None = None
 ) -> None:
     """Count distinct loan rows per reporting month and status as deliveries arrive.
 
@@ -118,7 +120,8 @@ def run_status_stream(
 
 def delinquency_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "status-stream")
-    run_status_stream(spark, data_dir, out, glob="loan_snapshots.parquet")
+    source, glob = common.table_source(spark, data_dir, "loan_snapshots")
+    run_status_stream(spark, source, out, glob=glob)
     v = common.latest_version(spark, f"{out}/counts")
     return spark.read.parquet(common.version_path(f"{out}/counts", v))
 
@@ -129,7 +132,7 @@ def run_summary_stream(
     loans: DataFrame,
     output: str,
     glob: str = "*.parquet",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep the quarterly score summary current as score rows arrive against the loan table.
 
@@ -159,7 +162,8 @@ def _upto(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
 
 def quarterly_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "summary-stream")
-    run_summary_stream(spark, data_dir, tables.loans(spark, data_dir), out, glob="vantage_scores.parquet")
+    source, glob = common.table_source(spark, data_dir, "vantage_scores")
+    run_summary_stream(spark, source, tables.loans(spark, data_dir), out, glob=glob)
     v = common.latest_version(spark, f"{out}/summary")
     return spark.read.parquet(common.version_path(f"{out}/summary", v)).orderBy(
         F.col("acquisition_quarter").asc_nulls_last()
@@ -173,7 +177,7 @@ def run_snapshot_upsert_stream(
     field_names: list[str],
     output: str,
     glob: str = "*.parquet",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Merge each arriving batch of parsed delivery rows into the snapshot table.
 
@@ -204,8 +208,9 @@ def run_snapshot_upsert_stream(
 
 def snapshot_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "snapshot-stream")
+    source, glob = common.table_source(spark, data_dir, "loan_lines")
     run_snapshot_upsert_stream(
-        spark, data_dir, tables.loans(spark, data_dir), glossary_fields(spark, data_dir), out, glob="loan_lines.parquet"
+        spark, source, tables.loans(spark, data_dir), glossary_fields(spark, data_dir), out, glob=glob
     )
     v = common.latest_version(spark, f"{out}/table")
     return spark.read.parquet(common.version_path(f"{out}/table", v))

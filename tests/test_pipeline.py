@@ -54,7 +54,9 @@ def test_snapshot_upsert_is_idempotent(spark, sf001, scratch):
     first = f"{scratch}/v1"
     counts = deliveries.run_snapshot_upsert(existing, delivered, first).first()
     assert counts.inserted > 0 and counts.updated > 0 and counts.unchanged > 0
-    once = spark.read.parquet(first)
+    once = deliveries.current_version(spark, first)
+    before = spark.read.parquet(f"{first}/version={0:012d}")  # readers of the old version still have it
+    assert counts.updated + counts.unchanged == before.count()
     again = SN.snapshot_upsert(once, delivered)
     assert again.exceptAll(once).count() == 0 and once.exceptAll(again).count() == 0
     assert once.count() == once.select("loan_identifier").distinct().count()

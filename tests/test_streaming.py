@@ -7,7 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from scorelens.plans import deliveries
+from scorelens.plans import deliveries, pipeline, queries
 from scorelens.schemas import LOAN_LINES
 from scorelens.sources import tables
 from scorelens.streaming import common, jobs
@@ -54,3 +54,40 @@ def test_status_stream_equals_batch(spark, sf001):
     loans = tables.loans(spark, sf001).distinct()
     expected = loans.groupBy("reporting_period", "delinquency_status").count().withColumnRenamed("count", "row_count")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def _in_parts(spark, data_dir, folder):
+    """The loan and score tables as folders of several part files, the glossary as it is."""
+    for name in ("loan_snapshots", "vantage_scores", "loan_lines"):
+        tables.read_table(spark, data_dir, name).repartition(3).write.parquet(tables.table_path(folder, name))
+    shutil.copyfile(tables.table_path(data_dir, "field_glossary"), tables.table_path(folder, "field_glossary"))
+    return folder
+
+
+def test_streams_read_tables_stored_as_part_files(spark, sf0001, scratch):
+    parts = _in_parts(spark, sf0001, scratch)
+    pairs = [
+        (jobs.loan_delivery_stream, deliveries.loan_delivery_ingest),
+        (jobs.snapshot_upsert_stream, deliveries.loan_snapshot_upsert),
+        (jobs.score_stream_merge, pipeline.loan_score_merge),
+        (jobs.quarterly_summary_stream, queries.quarterly_score_summary),
+        (jobs.delinquency_status_stream, jobs.delinquency_status_stream),
+    ]
+    for stream, batch in pairs:
+        got, expected = stream(spark, parts), batch(spark, sf0001)
+        assert got.count() == expected.count() > 0, stream.__name__
+        assert got.select(expected.columns).exceptAll(expected).count() == 0, stream.__name__
+
+
+def test_score_stream_resumes_over_several_batches(spark, sf0001, scratch):
+    parts = _in_parts(spark, sf0001, os.path.join(scratch, "tables"))
+    files = sorted(f for f in os.listdir(tables.table_path(parts, "vantage_scores")) if f.endswith(".parquet"))
+    source, out = os.path.join(scratch, "arriving"), os.path.join(scratch, "out")
+    os.makedirs(source)
+    for name in files:  # each file arrives after the run before it has stopped
+        shutil.copyfile(os.path.join(tables.table_path(parts, "vantage_scores"), name), os.path.join(source, name))
+        jobs.run_summary_stream(spark, source, tables.loans(spark, parts), out)
+    newest = common.latest_version(spark, f"{out}/summary")
+    assert newest == len(files) - 1
+    got = spark.read.parquet(common.version_path(f"{out}/summary", newest))
+    assert got.exceptAll(queries.quarterly_score_summary(spark, sf0001)).count() == 0
