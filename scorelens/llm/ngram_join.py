@@ -4,7 +4,8 @@ Documents and n-grams form an incidence matrix, which is multiplied with its tra
 n-grams. A first product tells, for each document, how many of its n-grams any other text has; where
 that is below the bound that its size sets, no partner can exist and the document is discarded. What
 remains is linked to a few representatives each, by exact overlap. The same product, taken between the
-groups found so far, then leaves only documents that may still link two groups, and their pairs are
+groups found so far, then leaves only documents that may still link two groups. It is repeated, since
+the fewer n-grams a document shares, the smaller a partner has to be. The pairs of what is left are
 enumerated over their rarest n-grams. Links are found without writing out all pairs of a large group.
 
 N-grams are compared by 64-bit hashes. Equal texts are reduced to one before any product.
@@ -31,6 +32,8 @@ BLOCK_ENTRIES = 1 << 22
 MIN_BLOCKS = 32
 # Representatives that a document is compared with, one for each smallest hash of its n-grams.
 SIGNATURES = 6
+# Products between groups, each with the bounds that the one before it gave.
+GROUP_PRODUCTS = 3
 # Cells of the filter that keeps most discarded documents' text from being read again.
 FILTER_CELLS = 1 << 20
 
@@ -79,11 +82,20 @@ def ngram_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(measure, "doc_id long, n_shingles long, print_a long, print_b long")
 
 
-_BLOCK_SCHEMA = "block int, owners binary, families binary, sizes binary, low binary, high binary"
+def _largest_partner(size: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Sizes up to which sets of n-grams, of which so many are shared, can have a partner."""
+    return ((100 + MIN_PERCENT) * shared - MIN_PERCENT * size) // MIN_PERCENT
 
 
-def _block_rows(grams: np.ndarray, sizes: np.ndarray, owners: np.ndarray, families: np.ndarray, blocks: int):
+_PACKED = ("owners", "families", "totals", "limits", "sizes", "low", "high")
+_BLOCK_SCHEMA = "block int, " + ", ".join(f"{name} binary" for name in _PACKED)
+
+
+def _block_rows(
+    grams: np.ndarray, sizes: np.ndarray, shared: np.ndarray, owners: np.ndarray, families: np.ndarray, blocks: int
+):
     """The matrix entries of some documents as one packed row for each block of n-grams."""
+    limits = _largest_partner(sizes.astype(np.int64), shared)
     place = np.repeat(np.arange(len(sizes)), sizes)
     block = (grams >> np.uint64(40)) % np.uint64(blocks)
     order = np.argsort(block.astype(np.uint32), kind="stable")
@@ -98,6 +110,8 @@ def _block_rows(grams: np.ndarray, sizes: np.ndarray, owners: np.ndarray, famili
                     "block": number,
                     "owners": owners[held].tobytes(),
                     "families": families[held].tobytes(),
+                    "totals": sizes[held].astype(np.int64).tobytes(),
+                    "limits": limits[held].tobytes(),
                     "sizes": counts.astype(np.uint32).tobytes(),
                     "low": column.astype(np.uint32).tobytes(),
                     "high": (column >> np.uint64(32)).astype(np.uint16).tobytes(),
@@ -106,13 +120,31 @@ def _block_rows(grams: np.ndarray, sizes: np.ndarray, owners: np.ndarray, famili
     return rows
 
 
-_BLOCK_TYPES = pa.schema(
-    [("block", pa.int32()), *[(name, pa.binary()) for name in ("owners", "families", "sizes", "low", "high")]]
-)
+_BLOCK_TYPES = pa.schema([("block", pa.int32()), *[(name, pa.binary()) for name in _PACKED]])
+
+
+def _met_by_size(column: np.ndarray, family: np.ndarray, total: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """Whether another family has each entry's n-gram in sets whose sizes leave room for a partner.
+
+    One must be small enough for the entry's set, and one must allow a set as large as the entry's.
+    """
+    met = np.ones(len(column), bool)
+    if not len(column):
+        return met
+    for value, bound in ((total, limit), (-limit, -total)):
+        order = np.lexsort((value, column))
+        ordered, families, values = column[order], family[order], value[order]
+        begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        counts = np.diff(np.append(begins, len(ordered)))
+        other = families != np.repeat(families[begins], counts)
+        second = np.minimum.reduceat(np.where(other, values, np.iinfo(np.int64).max), begins)
+        least = np.where(other, np.repeat(values[begins], counts), np.repeat(second, counts))
+        met[order] &= least <= bound[order]
+    return met
 
 
 def _multiply_block(table: pa.Table) -> pa.Table:
-    """For each owner in one block: how many of its n-grams occur in another family."""
+    """For each owner in one block: how many of its n-grams occur in another family, in a set that fits its size."""
 
     def joined(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
@@ -125,9 +157,12 @@ def _multiply_block(table: pa.Table) -> pa.Table:
     begins = np.flatnonzero(np.concatenate([[True], column[1:] != column[:-1]]))
     shared = np.minimum.reduceat(family, begins) != np.maximum.reduceat(family, begins)
     keep = np.repeat(shared, np.diff(np.append(begins, len(column))))
-    owner = np.repeat(joined("owners", np.int64), sizes)[order][keep]
+    order, column, family = order[keep], column[keep], family[keep]
+    owner, total, limit = (np.repeat(joined(name, np.int64), sizes)[order] for name in ("owners", "totals", "limits"))
+    met = _met_by_size(column, family, total, limit)
+    owner, column = owner[met], column[met]
     # Copies of a text have one owner, whose n-grams count once.
-    _, once = np.unique(ta.mix(ta.mix(owner.view(np.uint64)) + column[keep]), return_index=True)
+    _, once = np.unique(ta.mix(ta.mix(owner.view(np.uint64)) + column), return_index=True)
     owners, counts = np.unique(owner[once], return_counts=True)
     return pa.table({"owner": pa.array(owners, pa.int64()), "shared": pa.array(counts, pa.int64())})
 
@@ -149,24 +184,25 @@ def _text_blocks(docs: DataFrame, blocks: int) -> DataFrame:
                 once = np.zeros(len(sizes), bool)
                 once[first] = True
                 grams, sizes, owners = grams[np.repeat(once, sizes)], sizes[once], owners[once]
-                rows = _block_rows(grams, sizes, owners, owners, blocks)
+                rows = _block_rows(grams, sizes, sizes, owners, owners, blocks)
                 yield pa.RecordBatch.from_pylist(rows, schema=_BLOCK_TYPES)
 
     return docs.select(F.col("text").cast("string")).mapInArrow(pack, _BLOCK_SCHEMA)
 
 
 def _set_blocks(sets: DataFrame, blocks: int) -> DataFrame:
-    """Packed incidence matrix of rows (doc_id, component, grams)."""
+    """Packed incidence matrix of rows (doc_id, component, shared, grams)."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = batch.column(2)
+            grams = batch.column(3)
             sizes = np.diff(grams.offsets.to_numpy())
             values = grams.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            ids = [batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1)]
-            yield pa.RecordBatch.from_pylist(_block_rows(values, sizes, *ids, blocks), schema=_BLOCK_TYPES)
+            ids, groups, shared = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            rows = _block_rows(values, sizes, shared, ids, groups, blocks)
+            yield pa.RecordBatch.from_pylist(rows, schema=_BLOCK_TYPES)
 
-    return sets.select("doc_id", "component", "grams").mapInArrow(pack, _BLOCK_SCHEMA)
+    return sets.select("doc_id", "component", "shared", "grams").mapInArrow(pack, _BLOCK_SCHEMA)
 
 
 def _blocks(entries: int) -> int:
@@ -209,7 +245,7 @@ def _with_ngrams(docs: DataFrame, chosen: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids, lists, signs], names=["doc_id", "grams", "marks"])
 
     found = passed.mapInArrow(extract, "doc_id long, grams array<long>, marks array<long>")
-    return found.join(chosen.select("doc_id"), "doc_id", "left_semi")
+    return found.join(chosen, "doc_id")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -228,27 +264,47 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _representative_pairs(sets: DataFrame) -> DataFrame:
-    """Pair every document with the smallest document of each signature value."""
-    signs = sets.select("doc_id", F.posexplode("marks").alias("place", "mark"))
-    heads = signs.groupBy("place", "mark").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    """Pair every document with the representative of each signature value.
+
+    That is the document with the smallest share of n-grams of its own: of many altered copies it is
+    nearest to the text they stem from, so most copies are similar to it even if not to each other.
+    """
+    own = 1 - F.col("shared") / F.size("grams")
+    signs = sets.select("doc_id", own.alias("own"), F.posexplode("marks").alias("place", "mark"))
+    least = F.min(F.struct("own", "doc_id"))["doc_id"]
+    heads = signs.groupBy("place", "mark").agg(least.alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return signs.join(heads, ["place", "mark"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
 
 
+def _room(most: Column, sizes: Column) -> Column:
+    """Whether an overlap of at most ``most`` can suffice for two sets of ``sizes`` n-grams together."""
+    return (100 + MIN_PERCENT) * most >= MIN_PERCENT * sizes
+
+
 def _remaining_pairs(sets: DataFrame) -> DataFrame:
-    """All pairs across components that share one of their rarest n-grams, as many as a partner must share."""
-    entries = sets.select("doc_id", "component", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    """All pairs across components that can reach the bound, found by the rarest n-gram that they share.
+
+    A document's n-grams are put in order: first those that no other component has, then the rarest. If
+    the first one shared with a partner is in place p of n, at most n + 1 - p are shared in all. That
+    limits the partner's size, so frequent n-grams rarely join anything.
+    """
+    entries = sets.select("doc_id", "component", "shared", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
     common = entries.groupBy("gram").agg(
         F.count(F.lit(1)).alias("docs"), F.min("component").alias("low"), F.max("component").alias("high")
     )
     order = Window.partitionBy("doc_id").orderBy("docs", "gram")
     total = Window.partitionBy("doc_id")
     crossing = entries.join(common.where("low <> high"), "gram").withColumn("crossing", F.count(F.lit(1)).over(total))
-    # Of n n-grams a partner lacks at most a quarter; those in no other component come first.
-    lacking = F.col("n") - F.ceil(F.col("n") * MIN_PERCENT / 100) + 1 - (F.col("n") - F.col("crossing"))
-    rare = crossing.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= lacking)
-    rare = materialize(rare.select("gram", "doc_id", "component", "n"), "ngram-rare")
+    after = F.col("crossing") + 1 - F.row_number().over(order)
+    ranked = crossing.select("gram", "doc_id", "component", "n", F.least("shared", after).alias("most"))
+    rare = materialize(ranked.where(_large_enough(F.col("most"), F.col("n"))), "ngram-rare")
+    smallest = rare.groupBy("gram").agg(F.min("n").alias("least"))
+    roomy = rare.join(smallest, "gram").where(_room(F.col("most"), F.col("n") + F.col("least")))
+    rare = materialize(roomy, "ngram-rare")
+    apart = rare.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rare = materialize(rare.join(apart.where("low <> high"), "gram", "left_semi"), "ngram-rare")
     a, b = rare.alias("a"), rare.alias("b")
-    near = (100 * F.least("a.n", "b.n") >= MIN_PERCENT * F.greatest("a.n", "b.n")) & (F.col("a.doc_id") > F.col("b.doc_id"))
+    near = _room(F.least("a.most", "b.most"), F.col("a.n") + F.col("b.n")) & (F.col("a.doc_id") > F.col("b.doc_id"))
     met = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") != F.col("b.component")) & near)
     return met.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
@@ -258,12 +314,12 @@ def _open_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
     found = connected_components(links).withColumnRenamed("node", "doc_id")
     grouped = sets.drop("marks").join(found, "doc_id", "left")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "doc_id")), "ngram-groups")
-    entries = grouped.agg(F.sum(F.size("grams"))).first()[0] or 0
-    shared = _shared_ngrams(_set_blocks(grouped, _blocks(entries)))
     enough = _large_enough(F.col("shared"), F.size("grams"))
-    return materialize(
-        grouped.join(shared, F.col("doc_id") == F.col("owner")).where(enough).drop("owner", "shared"), "ngram-open"
-    )
+    for _ in range(GROUP_PRODUCTS):
+        entries = grouped.agg(F.sum(F.size("grams"))).first()[0] or 0
+        shared = _shared_ngrams(_set_blocks(grouped, _blocks(entries))).withColumnRenamed("owner", "doc_id")
+        grouped = materialize(grouped.drop("shared").join(shared, "doc_id").where(enough), "ngram-open")
+    return grouped
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -284,7 +340,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     chosen = materialize(
         distinct.join(shared, F.col("print_a") == F.col("owner"))
         .where(_large_enough(F.col("shared"), F.col("n_shingles")))
-        .select(F.col("head").alias("doc_id"), "n_shingles"),
+        .select(F.col("head").alias("doc_id"), "shared"),
         "ngram-chosen",
     )
     grams = materialize(_with_ngrams(docs, chosen), "ngram-lists")

@@ -52,6 +52,24 @@ def test_ngram_join_equals_brute_force(docs):
     ]
 
 
+def test_ngram_join_finds_all_links_of_altered_copies(spark):
+    """Copies altered so much that only some pairs reach the threshold."""
+    rng = np.random.default_rng(5)
+    texts = []
+    for i in range(150):
+        words = [f"w{k}" for k in range(80 + 30 * (i % 2))]
+        for place in rng.choice(80, rng.integers(0, 5), replace=False):
+            words[place] = f"new{i}"
+        texts.append(" ".join(words))
+    sets = [_shingles(text) for text in texts]
+    linked = np.array([[100 * len(a & b) >= 75 * len(a | b) for b in sets] for a in sets])
+    root = np.arange(len(sets))
+    for _ in sets:
+        root = np.minimum(root, np.where(linked, root[None], len(sets)).min(axis=1))
+    found = _by_id(ngram_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].component_id for i in range(len(sets))] == root.tolist() and len(set(root)) > 2
+
+
 def test_encoding_equals_the_tokenizer(docs):
     tokenizer = Tokenizer.from_file(vocabulary())
     found = _by_id(bpe.decode(bpe.encode(docs, vocabulary()), vocabulary()))
