@@ -48,11 +48,12 @@ def analysis_cohort(
     loans: DataFrame,
     scores: DataFrame,
     score_range: tuple[int, int] = (SCORE_MIN, SCORE_MAX),
+    score_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per merged row in the cohort: key, FICO, VS4, status as delivered and the 0/1 label.
 
     Repeats on either side multiply, as in the merge. Statuses that are not whole numbers (``XX``) and
-    sentinel scores (9999) leave the cohort.
+    sentinel scores (9999) leave the cohort. ``score_columns`` of the score table are added as delivered.
     """
     lhs = cohort_loans(loans, score_range).select(
         KEY,
@@ -60,8 +61,8 @@ def analysis_cohort(
         F.col(STATUS).alias("delinquency_status"),
         status_is_delinquent(STATUS).alias("is_delinquent"),
     )
-    rhs = cohort_scores(scores, score_range).select(KEY, VS4)
-    return lhs.join(rhs, KEY).select(*COHORT_COLUMNS)
+    rhs = cohort_scores(scores, score_range).select(KEY, VS4, *score_columns)
+    return lhs.join(rhs, KEY).select(*COHORT_COLUMNS, *score_columns)
 
 
 def cohort_weights(

@@ -40,11 +40,13 @@ def split_counts(
     64-bit hash of the seed and their content, so the same input and seed always give the same split,
     however the data is partitioned; identical rows are interchangeable, so only how many copies go
     to the test set matters. The cut is found from row counts per (class, hash bucket), a table of at
-    most 2 x 65,536 rows, and only the rows of the one bucket the cut falls in are ranked.
+    most 2 x 65,536 rows, and only the rows of the one bucket the cut falls in are ranked. A cohort that
+    is already counted gives its multiplicities in ``rows``.
     """
     columns = columns or SPLIT_COLUMNS
     frac = Decimal(str(test_fraction))
-    distinct = cohort.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"))
+    copies = F.sum("rows") if "rows" in cohort.columns else F.count(F.lit(1))
+    distinct = cohort.groupBy(*columns).agg(copies.alias("rows"))
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
     distinct = distinct.withColumns({"h": h, "bucket": F.shiftright(h, 64 - BUCKET_BITS).cast("int")})
     distinct = materialize(distinct, "split-rows")  # counted and marked below; the cohort is joined once
