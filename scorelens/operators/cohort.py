@@ -25,14 +25,11 @@ KEY = "loan_identifier"
 FICO = "borrower_credit_score"
 VS4 = "vs4_trimerge"
 STATUS = "delinquency_status"
+# Ranges that one pass divides the keys into when looking for the n-th row.
+KEY_RANGES = 4096
 COHORT_COLUMNS = ["loan_identifier", "fico_score", "vs4_trimerge", "delinquency_status", "is_delinquent"]
 
 
-def delinquency_label(df: DataFrame, status: str = STATUS, name: str = "is_delinquent") -> DataFrame:
-    """Add the 0/1 label: 1 when the whole-number status is above 0; NULL for unusable statuses."""
-    return df.withColumn(name, F.when(status_is_whole(status), status_is_delinquent(status)))
-
-
 def cohort_loans(loans: DataFrame, score_range: tuple[int, int] = (SCORE_MIN, SCORE_MAX)) -> DataFrame:
     """Loan rows with FICO in range and a whole-number status; the filter reaches the Parquet scan."""
     lo, hi = score_range
@@ -104,11 +101,39 @@ def cohort_weights(
     )
 
 
-def cohort_limit(cohort: DataFrame, n: int = 100_000, order: list[str] | None = None) -> DataFrame:
+def _last_key(cohort: DataFrame, n: int) -> int | None:
+    """A loan key up to which at least ``n`` rows lie, and few more; None if there are no more than ``n``.
+
+    Rows are counted per key range. The range that holds the n-th row is divided again while it holds
+    more than ``n`` rows, so at most ``KEY_RANGES`` counts reach the driver at a time.
+    """
+    keys = cohort.select(F.col(KEY).cast("decimal(20,0)").alias("k"))
+    low, high, total = keys.agg(F.min("k"), F.max("k"), F.count("k")).first()
+    if total <= n:
+        return None
+    low, high = int(low), int(high)
+    wanted = n
+    while True:
+        width = (high - low) // KEY_RANGES + 1
+        place = F.expr(f"(k - ({low}BD)) div {width}BD").alias("place")
+        ranges = keys.where(F.col("k").between(low, high)).groupBy(place).agg(F.count("k"))
+        for place, rows in sorted(ranges.collect()):
+            if rows >= wanted:
+                break
+            wanted -= rows
+        low, high = low + place * width, min(high, low + (place + 1) * width - 1)
+        if rows <= n or width == 1:
+            return high
+
+
+def cohort_limit(cohort: DataFrame, n: int = 100_000) -> DataFrame:
     """The first ``n`` cohort rows in a fixed order, a repeatable replacement for an arbitrary limit.
 
     Rows equal in every ordering column are identical, so the kept set does not depend on
-    partitioning. Planned as a top-k, so no task sorts more than ``n`` rows.
+    partitioning. Rows past the key of the n-th row are filtered out in the scans, so the last task gets
+    little more than ``n`` rows, whatever the number of partitions.
     """
-    order = order or ["loan_identifier", "fico_score", "vs4_trimerge", "delinquency_status"]
-    return cohort.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)
+    last = _last_key(cohort, n)
+    if last is not None:
+        cohort = cohort.where(F.col(KEY) <= last)
+    return cohort.orderBy(KEY, "fico_score", "vs4_trimerge", "delinquency_status").limit(n)

@@ -114,21 +114,23 @@ def training_counts(counts: DataFrame, score: str, label: str = LABEL, test: boo
 
 def fit_score_model(
     data: DataFrame,
-    score: str,
+    score: str | list[str],
     label: str = LABEL,
     weight: str = "weight",
     inverse_strength: float = 1.0,
     max_iter: int = 1000,
     tol: float = 1e-10,
 ) -> tuple[PipelineModel, int]:
-    """Fit P(label = 1) = 1 / (1 + exp(-(b0 + b1 * score))) on the unscaled score.
+    """Fit P(label = 1) = 1 / (1 + exp(-(b0 + b1 * score))) on the unscaled score, or on several scores.
 
     The minimized objective is 0.5 * b1^2 / C + sum of (weighted) log losses, the intercept not
     penalized. MLlib averages the loss over the total weight W, so its L2 parameter is 1 / (C * W);
     standardization is off so the penalty applies to the unscaled coefficient. One class only is an
     error, since the optimum then lies at an infinite intercept.
     """
-    small = data.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label), weight)
+    scores = [score] if isinstance(score, str) else score
+    values = [F.col(c).cast("double").alias(c) for c in (*scores, label)]
+    small = data.select(*values, weight)
     small = small.repartition(1).cache()
     stats = small.agg(
         F.sum(weight).alias("w"),
@@ -139,7 +141,7 @@ def fit_score_model(
     if not stats["pos"] or not stats["neg"]:
         small.unpersist()
         raise ValueError(f"cannot fit a model of {score}: the data holds one class only")
-    assembler = VectorAssembler(inputCols=[score], outputCol="features", handleInvalid="skip")
+    assembler = VectorAssembler(inputCols=scores, outputCol="features", handleInvalid="skip")
     lr = LogisticRegression(
         featuresCol="features",
         labelCol=label,

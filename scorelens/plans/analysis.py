@@ -8,6 +8,7 @@ test AUC of each model, saving the models and the tables behind the charts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -94,6 +95,37 @@ def full_cohort_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coef_frame(spark, fitted, "rows")
 
 
+def joint_score_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does VS4 complement FICO? Delinquency models of each score alone and of both, on the whole cohort.
+
+    Per model: its intercept and coefficients, the mean log loss and the AUC of its predictions. All
+    rows with the same scores and label count as one weighted row, at most 2 x 551 x 551 in all.
+    """
+    weights = materialize(C.cohort_weights(tables.loans(spark, data_dir), tables.scores(spark, data_dir)), "cohort-weights")
+    late = F.col("is_delinquent") == 1
+    fitted, scored = [], []
+    for name, scores in {"fico_score": SCORES[:1], "vs4_trimerge": SCORES[1:], "both": SCORES}.items():
+        data = weights.groupBy(*scores, "is_delinquent").agg(F.sum("weight").alias("weight"))
+        lr = MD.fit_score_model(data, scores)[0].stages[-1]
+        slopes = dict(zip(scores, map(float, lr.coefficients)))
+        fitted.append((name, float(lr.intercept), *[slopes.get(s) for s in SCORES]))
+        margin = sum((F.lit(slope) * F.col(s) for s, slope in slopes.items()), F.lit(float(lr.intercept)))
+        scored.append(data.select(F.lit(name).alias("model"), margin.alias("value"), late.alias("late"), "weight"))
+    rows = reduce(DataFrame.unionByName, scored)
+    # A prediction grows with its margin, so margins rank rows as probabilities do.
+    counts = rows.groupBy("model", "value").agg(
+        F.sum(F.when(F.col("late"), F.col("weight")).otherwise(0)).cast("bigint").alias("pos"),
+        F.sum(F.when(~F.col("late"), F.col("weight")).otherwise(0)).cast("bigint").alias("neg"),
+    )
+    auc = R.auc_from_counts(counts, ["model"], higher_is_riskier=True).select("model", "auc")
+    loss = F.log1p(F.exp(F.when(F.col("late"), -F.col("value")).otherwise(F.col("value"))))
+    losses = rows.groupBy("model").agg((F.sum(loss * F.col("weight")) / F.sum("weight")).alias("mean_log_loss"))
+    models = spark.createDataFrame(
+        fitted, "model string, intercept double, fico_coefficient double, vs4_coefficient double"
+    )
+    return models.join(losses, "model").join(auc, "model")
+
+
 def score_probabilities(fitted: list[FittedScore], df: DataFrame) -> DataFrame:
     """Per row and score: ``score, score_value, probability``; each score's own model scores it."""
     parts = []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorelens.operators import comparison as CT
 from scorelens.operators import snapshots as SN
-from scorelens.schemas import LOAN_COLUMNS
+from scorelens.schemas import LOAN_COLUMNS, SCORE_COLUMNS
 from scorelens.session import fresh_path, materialize
 from scorelens.sources import delimited as D
 from scorelens.sources import tables
@@ -21,8 +21,11 @@ LINE_KEYS = ["source_file", "line_number"]
 
 def glossary_fields(spark: SparkSession, data_dir: str) -> list[str]:
     """Glossary display names in position order, as delivered (used for header detection)."""
-    rows = tables.glossary(spark, data_dir).select("position", "field_name").orderBy("position").collect()
-    return [r["field_name"] for r in rows]
+    return field_names(tables.glossary(spark, data_dir))
+
+
+def field_names(glossary: DataFrame) -> list[str]:
+    return [r["field_name"] for r in glossary.select("position", "field_name").orderBy("position").collect()]
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +165,64 @@ def scan_delivery_files(
     rejected = D.rejected_lines(parsed, ["source_file"])
     rejected.write.parquet(quarantine or fresh_path(spark, "scan-quarantine"))
     return D.typed_rows(parsed, ["source_file"])
+
+
+def scan_score_files(spark: SparkSession, files: str | list[str], quarantine: str | None = None) -> DataFrame:
+    """Typed rows of the vendor's score files; records that do not fit go to the ``quarantine`` folder."""
+    records = materialize(D.read_score_files(spark, files), "score-records")
+    rejected = records.where(F.col("rejected").isNotNull()).select("source_file", "rejected")
+    rejected.write.parquet(quarantine or fresh_path(spark, "score-quarantine"))
+    return records.where(F.col("rejected").isNull()).select(*SCORE_COLUMNS)
+
+
+def quarter_changes(before: DataFrame, after: DataFrame, batch_time: datetime) -> DataFrame:
+    """Per quarter of the comparison table: loans before, inserted and updated, and the mean score gap."""
+    quarter, gap = "acquisition_quarter", F.avg("score_difference")
+    held = before.select("loan_identifier", F.lit(True).alias("held"))
+    replaced = F.col("held") & (F.col("updated_at") == F.lit(batch_time))
+    now = after.join(held, "loan_identifier", "left").groupBy(quarter).agg(
+        F.count_if(F.col("held").isNull()).alias("loans_inserted"),
+        F.count_if(replaced).alias("loans_updated"),
+        gap.alias("avg_score_diff_after"),
+    )
+    then = before.groupBy(quarter).agg(F.count(F.lit(1)).alias("loans_before"), gap.alias("avg_score_diff_before"))
+    return now.join(then, quarter, "left").select(
+        quarter,
+        F.coalesce("loans_before", F.lit(0)).cast("bigint").alias("loans_before"),
+        "loans_inserted",
+        "loans_updated",
+        "avg_score_diff_before",
+        "avg_score_diff_after",
+    )
+
+
+def run_monthly_delivery(
+    loans: DataFrame, comparison: DataFrame, scores: DataFrame, parsed: DataFrame, root: str
+) -> DataFrame:
+    """Apply a month's parsed delivery lines to the loan and comparison tables; report each quarter's change.
+
+    The versioned tables lie under ``root/loans`` and ``root/comparison/table``; ``loans`` and
+    ``comparison`` give their first versions. Bad lines go to ``root/delivery/quarantine``, comparison
+    rows that break a rule to ``root/comparison/quarantine``. Each table changes in one step, and
+    applying a delivery again changes no value but ``updated_at``, so a stopped run is simply repeated.
+    """
+    spark = loans.sparkSession
+    run_delivery_ingest(parsed, f"{root}/delivery")
+    delivered = spark.read.parquet(f"{root}/delivery/rows").select(*LOAN_COLUMNS)
+    run_snapshot_upsert(loans, delivered, f"{root}/loans")
+    table = f"{root}/comparison/table"
+    before = current_version(spark, table)
+    if before is None:
+        before = publish_version(comparison, table)
+    batch_time = datetime.now(timezone.utc)
+    batch, quarantined = CT.build_comparison_rows(delivered, scores, batch_time)
+    run_comparison_upsert(before, batch, quarantined, batch_time, f"{root}/comparison")
+    return quarter_changes(before, current_version(spark, table), batch_time)
+
+
+def monthly_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the delivered month moved each quarter's score gap, after updating both tables."""
+    loans, scores = tables.loans(spark, data_dir), tables.scores(spark, data_dir)
+    comparison, _ = CT.build_comparison_rows(loans, scores, datetime.now(timezone.utc))
+    root = fresh_path(spark, "monthly-delivery")
+    return run_monthly_delivery(loans, comparison, scores, parsed_lines(spark, data_dir), root)

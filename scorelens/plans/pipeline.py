@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from scorelens.functions.expressions import in_range, status_is_delinquent, status_is_whole
 from scorelens.operators import comparison as CT
 from scorelens.operators import merge as M
-from scorelens.plans import analysis
+from scorelens.plans import analysis, deliveries
 from scorelens.schemas import COMPARISON_COLUMNS, COMPARISON_TABLE
 from scorelens.session import fresh_path
-from scorelens.sources import catalog, jdbc
+from scorelens.sources import archives, catalog, jdbc
+from scorelens.sources import delimited as D
 from scorelens.sources import parquet as PQ
 from scorelens.sources import tables
 
@@ -76,9 +78,8 @@ def build_and_publish(
     valid, rejected = CT.build_comparison_rows(loans, scores, as_of)
     rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
     PQ.write_clustered(valid, f"{root}/table")
-    return catalog.publish_comparison_table(loans.sparkSession, f"{root}/table", database, table).select(
-        *COMPARISON_COLUMNS
-    )
+    published = catalog.publish_comparison_table(loans.sparkSession, f"{root}/table", database, table)
+    return PQ.required_partition(published).select(*COMPARISON_COLUMNS)
 
 
 def comparison_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def clustered_comparison_write(spark: SparkSession, data_dir: str) -> DataFrame:
     valid, _ = CT.build_comparison_rows(tables.loans(spark, data_dir), tables.scores(spark, data_dir))
     path = fresh_path(spark, "comparison-clustered")
     PQ.write_clustered(valid, path)
-    return PQ.read_dataset(spark, path, COMPARISON_TABLE).select(*COMPARISON_COLUMNS)
+    return PQ.required_partition(PQ.read_dataset(spark, path, COMPARISON_TABLE)).select(*COMPARISON_COLUMNS)
 
 
 def cohort_from_merged(
@@ -112,8 +113,9 @@ def cohort_from_merged(
 
 
 def run_end_to_end(
-    spark: SparkSession,
-    data_dir: str,
+    loans: DataFrame,
+    scores: DataFrame,
+    glossary: DataFrame,
     output: str,
     jdbc_url: str | None = None,
     jdbc_table: str = "merged_loan_scores",
@@ -126,15 +128,11 @@ def run_end_to_end(
     not run again, so starting the job again after a stop finishes the interrupted work and ends with
     the same outputs as one uninterrupted run; an incomplete stage is rewritten from scratch.
     """
+    spark = loans.sparkSession
     merged_path = f"{output}/merged"
     # The merge counts are part of the merge: without them it runs again.
     if not (PQ.is_complete(spark, merged_path) and PQ.is_complete(spark, f"{output}/merge_report")):
-        report = run_loan_score_merge(
-            tables.loans(spark, data_dir),
-            tables.scores(spark, data_dir),
-            tables.glossary(spark, data_dir),
-            merged_path,
-        )
+        report = run_loan_score_merge(loans, scores, glossary, merged_path)
         spark.createDataFrame([(json.dumps(asdict(report), default=str),)], "report string").write.mode(
             "overwrite"
         ).text(f"{output}/merge_report")
@@ -152,4 +150,34 @@ def run_end_to_end(
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_end_to_end(spark, data_dir, fresh_path(spark, "end-to-end"))
+    loans, scores = tables.loans(spark, data_dir), tables.scores(spark, data_dir)
+    return run_end_to_end(loans, scores, tables.glossary(spark, data_dir), fresh_path(spark, "end-to-end"))
+
+
+def _staged(spark: SparkSession, path: str, rows: Callable[[], DataFrame]) -> DataFrame:
+    """The complete dataset at ``path``, written from ``rows`` where an earlier run did not finish it."""
+    if not PQ.is_complete(spark, path):
+        PQ.write_dataset(rows(), path)
+    return spark.read.parquet(path)
+
+
+def run_from_raw_files(
+    spark: SparkSession, loan_archives: str | list[str], score_files: str | list[str], glossary: DataFrame, output: str
+) -> DataFrame:
+    """From zipped loan deliveries and delimited score files to the score comparison, in one run.
+
+    ``output`` receives the parsed ``lines``, the ``quarantine`` of bad ones, typed ``loans`` and
+    ``scores``, and all that ``run_end_to_end`` writes. Complete stages are not run again after a stop.
+    """
+
+    def parsed() -> DataFrame:
+        return D.parse_lines(archives.read_zip_lines(spark, loan_archives), deliveries.field_names(glossary))
+
+    lines = _staged(spark, f"{output}/lines", parsed)
+    _staged(spark, f"{output}/quarantine", lambda: D.rejected_lines(lines, deliveries.LINE_KEYS))
+    loans = _staged(spark, f"{output}/loans", lambda: D.typed_rows(lines, deliveries.LINE_KEYS))
+    scores = _staged(spark, f"{output}/scores", lambda: deliveries.scan_score_files(spark, score_files))
+    report = run_end_to_end(loans, scores, glossary, output)
+    counts = json.loads(spark.read.text(f"{output}/merge_report").first()[0])
+    rows = [F.lit(counts[c]).cast("bigint").alias(c) for c in ("loan_rows", "score_rows", "merged_rows")]
+    return report.select(*rows, "samples", "correlation", "fico_auc", "vs4_auc")

@@ -1,8 +1,9 @@
 """Reading ZIP delivery archives into lines.
 
 An archive cannot be split, so parallelism is across archives: Spark lists and reads them as binary
-files, and one Python task per batch of archives opens each in memory, picks its loan-file member and
-yields that member's lines in Arrow batches. Everything downstream is ordinary DataFrame work.
+files, and a Python task opens each, picks its loan-file member and unpacks it as a stream of lines, so
+only the packed archive and one batch of lines are held in memory. Spark reads binary files of up to
+2 GB. Everything downstream is ordinary DataFrame work.
 """
 
 from __future__ import annotations
@@ -47,6 +48,22 @@ def archive_source_name(path: str) -> str:
     return base[: -len(".zip")] if base.endswith(".zip") else base
 
 
+def _line_batches(archive: zipfile.ZipFile, member: str, encoding: str) -> Iterator[list[str]]:
+    """The member's lines in batches, split at newline characters only; an empty last line counts."""
+    with archive.open(member) as packed, io.TextIOWrapper(packed, encoding=encoding, newline="\n") as text:
+        batch, ended = [], True
+        for line in text:
+            ended = line.endswith("\n")
+            batch.append(line[:-1] if ended else line)
+            if len(batch) == BATCH_LINES:
+                yield batch
+                batch = []
+        if ended:
+            batch.append("")
+        if batch:
+            yield batch
+
+
 def _archive_lines(marker: str, suffix: str, encoding: str):
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -55,18 +72,11 @@ def _archive_lines(marker: str, suffix: str, encoding: str):
                     member = loan_member(archive.namelist(), marker, suffix)
                     if member is None:
                         raise ValueError(f"archive {path} holds no loan file member")
-                    text = archive.read(member).decode(encoding)
-                lines = text.split("\n")
-                source = archive_source_name(path)
-                for start in range(0, len(lines), BATCH_LINES):
-                    chunk = lines[start : start + BATCH_LINES]
-                    yield pd.DataFrame(
-                        {
-                            "source_file": source,
-                            "line_number": range(start + 1, start + 1 + len(chunk)),
-                            "line": chunk,
-                        }
-                    )
+                    source, start = archive_source_name(path), 1
+                    for lines in _line_batches(archive, member, encoding):
+                        numbers = range(start, start + len(lines))
+                        yield pd.DataFrame({"source_file": source, "line_number": numbers, "line": lines})
+                        start += len(lines)
 
     return extract
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorelens.schemas import COMPARISON_COMMENTS
+from scorelens.functions.expressions import HIGH_DIVERGENCE, MEDIUM_DIVERGENCE
+from scorelens.schemas import COMPARISON_COMMENTS, COMPARISON_TABLE
 
 TABLE_COMMENT = "One row per loan: FICO and VantageScore 4.0 side by side, with loan attributes and risk flags"
 SUMMARY_COMMENT = "Per acquisition quarter: loan count, mean scores, spread and quartiles of the difference, correlation"
@@ -12,9 +13,9 @@ DIVERGENCE_COMMENT = "Each loan labeled Low, Medium or High Divergence by the ab
 
 
 def summary_view_sql(table: str) -> str:
-    """The quarterly summary view over the comparison table."""
+    """The quarterly summary view over the comparison table, whose empty quarters are stored as NULL."""
     return f"""
-SELECT acquisition_quarter,
+SELECT coalesce(acquisition_quarter, '') AS acquisition_quarter,
        count(*) AS loan_count,
        avg(fico_score) AS avg_fico,
        avg(vs4_trimerge) AS avg_vs4,
@@ -34,8 +35,8 @@ def divergence_view_sql(table: str) -> str:
     """The score divergence view: Low rows are kept, as the view's SQL does."""
     return f"""
 SELECT loan_identifier, fico_score, vs4_trimerge, score_difference,
-       CASE WHEN abs(score_difference) > 50 THEN 'High Divergence'
-            WHEN abs(score_difference) > 25 THEN 'Medium Divergence'
+       CASE WHEN abs(score_difference) > {HIGH_DIVERGENCE} THEN 'High Divergence'
+            WHEN abs(score_difference) > {MEDIUM_DIVERGENCE} THEN 'Medium Divergence'
             ELSE 'Low Divergence' END AS divergence_category,
        original_ltv, original_dti, loan_purpose
 FROM {table}
@@ -63,13 +64,14 @@ def publish_comparison_table(
         spark.sql(f"DROP VIEW IF EXISTS {database}.{view}")
     # The table is external: dropping the old entry leaves files alone.
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(qualified, path=location, source="parquet")
+    columns = ", ".join(
+        f"{f.name} {f.dataType.simpleString()} COMMENT {_quote(COMPARISON_COMMENTS[f.name])}" for f in COMPARISON_TABLE
+    )
+    spark.sql(
+        f"CREATE TABLE {qualified} ({columns}) USING parquet PARTITIONED BY ({partition_by})"
+        f" COMMENT {_quote(TABLE_COMMENT)} LOCATION {_quote(location)}"
+    )
     spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-    spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('comment' = {_quote(TABLE_COMMENT)})")
-    for col, comment in COMPARISON_COMMENTS.items():
-        if col == partition_by:
-            continue
-        spark.sql(f"ALTER TABLE {qualified} ALTER COLUMN {col} COMMENT {_quote(comment)}")
     spark.sql(
         f"CREATE OR REPLACE VIEW {database}.credit_score_summary COMMENT {_quote(SUMMARY_COMMENT)} AS"
         f"{summary_view_sql(qualified)}"

@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorelens.schemas import LOAN_FIELDS
+from scorelens.schemas import LOAN_FIELDS, SCORE_COLUMNS, VANTAGE_SCORES
 
 WHOLE = r"^[+-]?[0-9]+$"
 # A decimal with no more significant decimals than {scale}.
 DECIMAL = r"^[+-]?([0-9]+([.][0-9]{{0,{scale}}}0*)?|[.](?=[0-9])[0-9]{{0,{scale}}}0*)$"
 MONTH = r"^(0[1-9]|1[0-2])[0-9]{4}$"
 
+# Stands for a quoted empty field while reading, so that it stays apart from a missing value.
+EMPTY_TEXT = "\u0000"
+
 VALID, HEADER, REJECTED = "valid", "header", "rejected"
 
 
@@ -119,3 +122,34 @@ def read_delimited_files(
     text = spark.read.option("lineSep", "\n").text(paths)
     lines = text.select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
     return parse_lines(lines, field_names)
+
+
+def read_score_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Records of the vendor's pipe-delimited score files: ``source_file``, ``rejected``, the score columns.
+
+    Each file starts with a header. Fields may be quoted and then hold pipes, quotes and line breaks; an
+    empty field is NULL, a quoted empty one is empty text. ``rejected`` is the text of a record that does
+    not have the declared columns or lacks its key, and NULL for all others. Since records can span
+    lines, a file is read by one task.
+    """
+    declared = T.StructType([*VANTAGE_SCORES.fields, T.StructField("_corrupt", T.StringType())])
+    reader = spark.read.schema(declared).options(
+        sep="|",
+        header=True,
+        multiLine=True,
+        escape='"',
+        emptyValue=EMPTY_TEXT,
+        columnNameOfCorruptRecord="_corrupt",
+        columnPruning=False,
+    )
+    quarter = F.col("acquisition_quarter")
+    no_key = F.when(F.col("loan_identifier").isNull(), F.to_csv(F.struct(*SCORE_COLUMNS), {"sep": "|"}))
+    return (
+        reader.csv(paths)
+        .select(
+            F.col("_metadata.file_name").alias("source_file"),
+            F.coalesce("_corrupt", no_key).alias("rejected"),
+            *SCORE_COLUMNS,
+        )
+        .withColumn("acquisition_quarter", F.when(quarter == EMPTY_TEXT, "").otherwise(quarter))
+    )

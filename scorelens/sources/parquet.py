@@ -29,7 +29,8 @@ def write_clustered(
     Rows are range-partitioned on (partition column, sort columns), so a large quarter is spread over
     several tasks by FICO range instead of landing in one, and each file covers a narrow FICO range:
     Parquet min/max statistics then let a FICO-range filter skip whole files and row groups, while a
-    quarter filter reads only that quarter's folder.
+    quarter filter reads only that quarter's folder. Empty text shares the folder of missing values; see
+    ``required_partition``.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,6 +39,14 @@ def write_clustered(
     laid_out.write.mode("overwrite").partitionBy(partition_by).parquet(path)
 
 
+def required_partition(table: DataFrame, partition_by: str = "acquisition_quarter") -> DataFrame:
+    """Give back the empty text of a partition column whose value is required.
+
+    Folder names cannot tell empty text from a missing value, and both are read as NULL.
+    """
+    return table.fillna("", [partition_by])
+
+
 def read_dataset(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scorelens.operators import cohort as C
 from scorelens.operators import modeling as MD
-from scorelens.plans import analysis
+from scorelens.plans import analysis, queries
 
 
 def _cohort(spark, n0: int, n1: int, parts: int):
@@ -94,3 +95,32 @@ def test_report_aucs_equal_rank_auc_of_test_rows(spark, sf001):
         lower = (pos[:, None] < neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
         assert auc == pytest.approx(lower / (len(pos) * len(neg)), abs=1e-12)
     assert report.samples == analysis._cohort(spark, sf001).count()
+
+
+def test_cohort_limit_equals_a_full_sort(spark):
+    # Keys far apart, and one key that repeats.
+    keys = [*range(0, 300), 10**15, 10**18, *[77] * 50]
+    rows = [(k, 300 + i % 500, 300 + i % 7, "00", 0) for i, k in enumerate(keys)]
+    cohort = spark.createDataFrame(rows, C.COHORT_COLUMNS)
+    for n in (1, 77, 90, 127, 128, 349, 351, 352, 500):
+        assert sorted(map(tuple, C.cohort_limit(cohort, n).collect())) == sorted(rows)[:n]
+
+
+def test_joint_fit_reaches_the_penalized_optimum(spark, sf0001):
+    got = {r.model: r for r in analysis.joint_score_fit(spark, sf0001).collect()}
+    rows = np.array([(r.fico_score, r.vs4_trimerge, r.is_delinquent) for r in queries.analysis_cohort(spark, sf0001).collect()], float)
+    late = rows[:, 2]
+    for name, columns in {"fico_score": [0], "vs4_trimerge": [1], "both": [0, 1]}.items():
+        x = np.column_stack([np.ones(len(rows)), rows[:, columns]])
+        slopes = [s for s in (got[name].fico_coefficient, got[name].vs4_coefficient) if s is not None]
+        weights = np.array([got[name].intercept, *slopes])
+        margin = x @ weights
+        risk = 1 / (1 + np.exp(-margin))
+        # One Newton step from the result must not move it.
+        gradient = x.T @ (risk - late) + np.array([0, *slopes])
+        curvature = x.T * (risk * (1 - risk)) @ x + np.diag([0.0] + [1.0] * len(slopes))
+        assert np.allclose(np.linalg.solve(curvature, gradient), 0, atol=1e-4 * np.abs(weights))
+        loss = np.mean(np.log1p(np.exp(np.where(late == 1, -margin, margin))))
+        assert abs(loss - got[name].mean_log_loss) < 1e-9
+        bad, good = margin[late == 1][:, None], margin[late == 0][None, :]
+        assert abs(np.mean((bad > good) + 0.5 * (bad == good)) - got[name].auc) < 1e-9

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import zipfile
 
 from pyspark.sql import functions as F
 
+from scorelens.operators import comparison as CT
 from scorelens.operators import merge as M
 from scorelens.operators import snapshots as SN
 from scorelens.plans import deliveries, pipeline, queries
+from scorelens.schemas import COMPARISON_COMMENTS
 from scorelens.sources import catalog, tables
 from scorelens.sources.parquet import is_complete
+from tests import builders
 
 
 def test_publish_table_views_and_quarantine(spark, sf001, scratch):
@@ -21,7 +25,7 @@ def test_publish_table_views_and_quarantine(spark, sf001, scratch):
     quarantined = spark.read.parquet(f"{scratch}/quarantine").count()
     assert table.count() + quarantined == merged
     comments = catalog.column_comments(spark, "pubtest.credit_score_comparison")
-    assert comments["score_difference"] == "vs4_trimerge - fico_score"
+    assert comments == COMPARISON_COMMENTS
     def rounded(df):
         return df.select([F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
 
@@ -74,7 +78,8 @@ def test_merge_job_report(spark, sf001, scratch):
 
 def test_end_to_end_rerun_finishes_interrupted_work(spark, sf001, scratch):
     out = os.path.join(scratch, "e2e")
-    first = pipeline.run_end_to_end(spark, sf001, out).first()
+    inputs = tables.loans(spark, sf001), tables.scores(spark, sf001), tables.glossary(spark, sf001)
+    first = pipeline.run_end_to_end(*inputs, out).first()
     assert is_complete(spark, f"{out}/merged") and is_complete(spark, f"{out}/report")
     merged_files = sorted(os.listdir(f"{out}/merged"))
     # A run stopped before its report: the rerun keeps the merged dataset and redoes the report.
@@ -82,8 +87,59 @@ def test_end_to_end_rerun_finishes_interrupted_work(spark, sf001, scratch):
     for name in os.listdir(report_dir):
         if name == "_SUCCESS":
             os.remove(os.path.join(report_dir, name))
-    second = pipeline.run_end_to_end(spark, sf001, out).first()
+    second = pipeline.run_end_to_end(*inputs, out).first()
     assert sorted(os.listdir(f"{out}/merged")) == merged_files
     assert first.asDict() == second.asDict()
     assert first.samples == queries.analysis_cohort(spark, sf001).count()
     assert os.path.isdir(f"{out}/analysis/models/fico_score")
+
+
+def test_published_table_keeps_an_empty_quarter(spark, scratch):
+    loans = builders.loans(spark, [{"loan_identifier": 1}, {"loan_identifier": 2}])
+    scores = builders.scores(spark, [{"loan_identifier": 1, "acquisition_quarter": ""}, {"loan_identifier": 2}])
+    table = pipeline.build_and_publish(loans, scores, scratch, database="emptytest")
+    assert {r.loan_identifier: r.acquisition_quarter for r in table.collect()} == {"1": "", "2": "2020Q1"}
+    assert [r.acquisition_quarter for r in spark.table("emptytest.credit_score_summary").collect()] == ["", "2020Q1"]
+
+
+def test_monthly_delivery_moves_quarters_and_can_be_repeated(spark, scratch):
+    loans = builders.loans(spark, [{"loan_identifier": 1}, {"loan_identifier": 2}])
+    scores = builders.scores(spark, [{"loan_identifier": i, "vs4_trimerge": 710} for i in (1, 2, 3)])
+    comparison, _ = CT.build_comparison_rows(loans, scores, dt.datetime(2024, 7, 1))
+    later = {"reporting_period": dt.date(2024, 7, 1), "borrower_credit_score": 690}
+    parsed = builders.loans(spark, [{"loan_identifier": i, **later} for i in (2, 3)]).select(
+        "*", F.lit("valid").alias("status"), F.lit(1).alias("line_number"), F.lit("").alias("line"),
+        F.lit(None).cast("string").alias("reason"),
+    )
+    run = lambda: deliveries.run_monthly_delivery(loans, comparison, scores, parsed, scratch).collect()
+    assert [tuple(r) for r in run()] == [("2020Q1", 2, 1, 1, 10.0, 50.0 / 3)]
+    assert [tuple(r)[:4] for r in run()] == [("2020Q1", 3, 0, 2)]
+    assert deliveries.current_version(spark, f"{scratch}/loans").count() == 3
+
+
+def test_raw_files_give_the_report_of_the_tables(spark, scratch):
+    # Made-up deliveries: 40 loans, every fourth delinquent, and one line that is not a loan.
+    fields = [f"Field {i}" for i in range(1, 30)]
+    fields[0], fields[16], fields[27] = "Loan Identifier", "Borrower Credit Score at Origination", "Current Loan Delinquency Status"
+    fields[4], fields[6] = "Original Interest Rate", "Original UPB"
+    glossary = spark.createDataFrame(
+        [(i + 1, name, "") for i, name in enumerate(fields)], "position int, field_name string, field_description string"
+    )
+    lines = ["|".join(fields), "junk"]
+    for i in range(40):
+        values = [""] * 29
+        values[0], values[16], values[27] = str(i), str(600 + 5 * i), "01" if i % 4 == 0 else "00"
+        lines.append("|".join(values))
+    os.makedirs(f"{scratch}/zips")
+    with zipfile.ZipFile(f"{scratch}/zips/d.psv.zip", "w") as archive:
+        archive.writestr("d.csv", "\n".join(lines))
+    scores = builders.scores(spark, [{"loan_identifier": i, "vs4_trimerge": 620 + 4 * i} for i in range(40)])
+    scores.write.options(sep="|", header=True).csv(f"{scratch}/scores")
+    run = lambda: pipeline.run_from_raw_files(spark, f"{scratch}/zips", f"{scratch}/scores", glossary, f"{scratch}/out").first()
+    first = run()
+    assert (first.loan_rows, first.score_rows, first.merged_rows, first.samples) == (40, 40, 40, 40)
+    assert abs(first.correlation - 1) < 1e-9 and first.fico_auc == first.vs4_auc
+    assert [r.line for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == ["junk"]
+    for stage in ("loans", "merge_report", "report"):
+        os.remove(f"{scratch}/out/{stage}/_SUCCESS")
+        assert run() == first

@@ -8,6 +8,7 @@ import zipfile
 
 import pytest
 
+from scorelens.plans import deliveries
 from scorelens.schemas import LOAN_FIELDS
 from scorelens.sources import archives
 from scorelens.sources import delimited as D
@@ -111,3 +112,32 @@ def test_clustered_layout_prunes_and_skips(spark, sf001):
     assert "PushedFilters" in plan and "fico_score" in plan
     files = df.inputFiles()
     assert all("acquisition_quarter=" in f for f in files)
+
+
+def test_zip_lines_in_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(archives, "BATCH_LINES", 2)
+    for text in ("", "a", "a\n", "a\nb\nc", "\n\n", "a\rb\r\nc\n"):
+        _zip(os.path.join(scratch, "x.zip"), [("x.csv", text)])
+        with zipfile.ZipFile(os.path.join(scratch, "x.zip")) as archive:
+            assert sum(archives._line_batches(archive, "x.csv", "utf-8"), []) == text.split("\n")
+
+
+def test_score_files(spark, scratch):
+    # Made-up score records, the last four of them broken.
+    head = "loan_identifier|acquisition_quarter|vs4_current_method|vs4_trimerge|vs4_bimerge_lowest|vs4_bimerge_median|vs4_bimerge_highest"
+    good = ["1| 2020q1 |700|701|702|703|704", '2|""|9999||1|2|3', "3||1|2|3|4|5", '4|"a|""b""\nc"|1|2|3|4|5']
+    bad = ["5|2020Q1|700", "6|2020Q1|700|7x1|702|703|704", "|2020Q1|1|2|3|4|5", "7|q|1|2|3|4|5|6"]
+    for name, lines in {"a.txt": good, "b.txt": bad}.items():
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write("\n".join([head, *lines]) + "\n")
+    files = [os.path.join(scratch, name) for name in ("a.txt", "b.txt")]
+    rows = deliveries.scan_score_files(spark, files, f"{scratch}/bad").orderBy("loan_identifier").collect()
+    assert [(r.loan_identifier, r.acquisition_quarter) for r in rows] == [
+        (1, " 2020q1 "),
+        (2, ""),
+        (3, None),
+        (4, 'a|"b"\nc'),
+    ]
+    assert tuple(rows[1])[2:] == (9999, None, 1, 2, 3)
+    quarantined = spark.read.parquet(f"{scratch}/bad").collect()
+    assert sorted((r.source_file, r.rejected) for r in quarantined) == sorted(("b.txt", line) for line in bad)
