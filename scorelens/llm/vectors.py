@@ -1,10 +1,10 @@
-"""Near-duplicate embeddings by range search in a flat, robustly pruned neighbour graph.
+"""Near-duplicate embeddings: all pairs of equal label within range, found block by block.
 
-Vectors with the same label are dealt to cells around centres; a cell also gets every vector that may lie
-within range of one of its own, so each vector finds all its neighbours in its home cell. A cell's graph is
-built on overlapping cluster shards whose adjacency lists are united. Searches start at the shards'
-medoids, walk greedily, and go on while they find vectors in range. A brute-force audit measures each
-cell's recall; a cell below the target is scanned whole. Links are verified in double precision.
+The vectors are laid out by label and by the nearest of some fitted centres, in parts of a bounded number
+of rows. Runs of parts make up blocks of bounded size; each block is shared with all tasks in turn, and each
+task compares its own vectors with it. Vectors too far from a cell's centre to be in range of any of its
+members skip that cell. Comparisons are matrix products in single precision; links near the edge of the
+range are verified in double precision, so no link is missed.
 """
 
 from __future__ import annotations
@@ -16,23 +16,20 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from scorelens.llm.components import connected_components
-from scorelens.session import materialize
+from scorelens.session import fresh_path, materialize
 
 MIN_COSINE = 0.93
-# Distinct vectors of a label in one cell, about, and vectors that its centres are fitted on, at most.
+# Distinct vectors of a label around one centre, about, and vectors that its centres are fitted on, at most.
 CELL_ROWS = 8192
 CENTRE_SAMPLE = 20_000
-# Rows in a shard of a cell's graph, edges that pruning leaves, and neighbours kept with reverse edges.
-SHARD_ROWS = 1024
-EDGES = 16
-DEGREE = 40
-SLACK = 1.2
-# Vectors expanded by each search at least, and the margin below the range within which it goes on.
-BEAM = 24
-MARGIN = 0.03
-MIN_RECALL = 0.999
-AUDITED = 200
+# Vectors in one part of the table, about, and numbers in the vectors of one shared block, about.
+PART_ROWS = 4096
+BLOCK_VALUES = 1 << 22
+# Vectors compared with a cell at once, and more than the error of a cosine in single precision.
 BATCH = 256
+ROUNDING = 1e-4
+# Distance of two unit vectors at the edge of the range.
+REACH = np.sqrt(2 - 2 * MIN_COSINE) + 1e-6
 
 
 def centres(rows: np.ndarray, count: int, rounds: int = 5) -> np.ndarray:
@@ -48,135 +45,60 @@ def centres(rows: np.ndarray, count: int, rounds: int = 5) -> np.ndarray:
     return found
 
 
-def _pruned(rows: np.ndarray, width: int = 48) -> np.ndarray:
-    """Up to ``EDGES`` neighbours of each row of a shard; a row's own number fills gaps.
-
-    A candidate is dropped when a neighbour already chosen is clearly nearer to it than the row is.
-    """
-    likeness = rows @ rows.T
-    np.fill_diagonal(likeness, -2)
-    width = min(width, len(rows) - 1)
-    near = np.argsort(-likeness, axis=1)[:, :width]
-    own = np.take_along_axis(likeness, near, axis=1)
-    between = np.einsum("nad,nbd->nab", rows[near], rows[near])
-    alive = np.ones(near.shape, bool)
-    chosen = np.repeat(np.arange(len(rows))[:, None], EDGES, axis=1)
-    line = np.arange(len(rows))
-    for turn in range(min(EDGES, width)):
-        pick = np.argmax(alive, axis=1)
-        left = alive[line, pick]
-        chosen[left, turn] = near[line, pick][left]
-        alive &= SLACK**2 * (1 - between[line, pick]) > 1 - own
-        alive[line, pick] = False
-    return chosen
-
-
-def build_graph(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Adjacency (row x ``DEGREE``) united over overlapping shards, and the shards' medoids."""
-    middle = centres(rows, -(-len(rows) // SHARD_ROWS) * 2 if len(rows) > SHARD_ROWS else 1)
-    nearest = np.argsort(-(rows @ middle.T), axis=1)[:, :2]
-    edges, medoids = [], []
-    for number in range(len(middle)):
-        members = np.flatnonzero((nearest == number).any(axis=1))
-        if not len(members):
-            continue
-        medoids.append(members[np.argmax(rows[members] @ middle[number])])
-        for part in np.array_split(members, -(-len(members) // (4 * SHARD_ROWS))):
-            if len(part) > 1:
-                edges.append(np.stack([np.repeat(part, EDGES), part[_pruned(rows[part]).ravel()]]))
-    graph = np.repeat(np.arange(len(rows))[:, None], DEGREE, axis=1)
-    if edges:
-        forth = np.concatenate(edges, axis=1)
-        both = np.concatenate([forth, forth[::-1]], axis=1)
-        _, first = np.unique(both[0] * len(rows) + both[1], return_index=True)
-        source, target, back = both[0][first], both[1][first], first >= forth.shape[1]
-        order = np.lexsort((-np.einsum("nd,nd->n", rows[source], rows[target]), back, source))
-        source, target = source[order], target[order]
-        place = np.arange(len(source)) - np.searchsorted(source, source)
-        kept = place < DEGREE
-        graph[source[kept], place[kept]] = target[kept]
-    return graph, np.array(medoids)
-
-
-def search(rows: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(query, neighbour) row numbers in range, as the greedy walks find them."""
-    likeness = np.full((len(queries), len(rows)), -2.0, np.float32)
-    likeness[:, medoids] = rows[queries] @ rows[medoids].T
-    waiting = likeness.copy()
-    active = np.arange(len(queries))
-    steps = 0
-    while len(active):
-        best = np.argmax(waiting[active], axis=1)
-        value = waiting[active, best]
-        go_on = (value > -2) & ((steps < BEAM) | (value >= MIN_COSINE - MARGIN))
-        active, best = active[go_on], best[go_on]
-        waiting[active, best] = -2
-        near = graph[best]
-        found = np.einsum("nkd,nd->nk", rows[near], rows[queries[active]])
-        line = active[:, None]
-        fresh = likeness[line, near] == -2
-        likeness[line, near] = found
-        waiting[line, near] = np.where(fresh, found, waiting[line, near])
-        steps += 1
-    query, other = np.nonzero(likeness >= MIN_COSINE - 1e-4)
-    return queries[query], other
-
-
-def _verified(exact: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keep = (a != b) & (np.einsum("nd,nd->n", exact[a], exact[b]) >= MIN_COSINE)
-    return a[keep], b[keep]
-
-
-def cell_links(exact: np.ndarray, home: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links of a cell's home vectors, batch by batch, after an audit of the graph's recall."""
-    rows = exact.astype(np.float32)
-    graph, medoids = build_graph(rows)
-    audited = home[:: max(1, len(home) // AUDITED)]
-    truth = {(int(q), int(n)) for q, n in _pairs(_scan(exact, audited))}
-    found = set(_pairs(_verified(exact, *search(rows, graph, medoids, audited))))
-    good = len(truth & found) >= MIN_RECALL * len(truth)
-    for begin in range(0, len(home), BATCH):
-        part = home[begin : begin + BATCH]
-        yield _verified(exact, *search(rows, graph, medoids, part)) if good else _scan(exact, part)
-
-
-def _pairs(links: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, int]]:
-    return zip(links[0].tolist(), links[1].tolist())
-
-
-def _scan(exact: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    query, other = np.nonzero(exact[queries] @ exact.T >= MIN_COSINE - 1e-9)
-    return _verified(exact, queries[query], other)
-
-
-def _cell_result(cell: pd.DataFrame) -> pd.DataFrame:
-    """Per home vector: vectors linked with it, and the smallest vector its links lead to in this cell."""
-    cell = cell.sort_values("vec_id", ignore_index=True)
-    exact = np.stack(cell["unit"].to_numpy()).astype(np.float64)
-    home = np.flatnonzero(cell["home"])
-    copies = cell["copies"].to_numpy()
-    root = np.arange(len(cell))
-    linked = np.zeros(len(cell), np.int64)
-
-    def top(node: int) -> int:
-        while root[node] != node:
-            root[node] = root[root[node]]
-            node = root[node]
-        return int(node)
-
-    for a, b in cell_links(exact, home):
-        np.add.at(linked, a, copies[b])
-        for x, y in set(zip(root[a].tolist(), root[b].tolist())):
-            x, y = top(x), top(y)
-            root[max(x, y)] = min(x, y)
-        while (root != root[root]).any():
-            root = root[root]
-    ids = cell["vec_id"].to_numpy()
-    return pd.DataFrame({"a": ids, "b": ids[root], "linked": np.where(cell["home"], linked, 0)})
-
-
-def _deal(distinct: DataFrame) -> DataFrame:
-    """One row per vector and cell that needs it; ``home`` marks the cell that searches for it."""
+def links(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(row, other) numbers of all pairs of unit vectors in range, batch by batch."""
+    narrow = others.astype(np.float32)
+    for begin in range(0, len(rows), BATCH):
+        part = rows[begin : begin + BATCH]
+        likeness = part.astype(np.float32) @ narrow.T
+        row, other = np.nonzero(likeness >= MIN_COSINE - ROUNDING)
+        unsure = np.flatnonzero(likeness[row, other] < MIN_COSINE + ROUNDING)
+        keep = np.ones(len(row), bool)
+        for some in np.array_split(unsure, len(unsure) // 50_000 + 1):
+            keep[some] = np.einsum("nd,nd->n", part[row[some]], others[other[some]]) >= MIN_COSINE
+        yield begin + row[keep], other[keep]
+
+
+class _Cell:
+    """The vectors of one label and centre in a block, with a ball that holds them."""
+
+    def __init__(self, rows: pd.DataFrame):
+        self.ids = rows["vec_id"].to_numpy()
+        self.copies = rows["copies"].to_numpy()
+        self.units = np.stack(rows["unit"].to_numpy())
+        self.middle = self.units.mean(axis=0)
+        self.radius = np.linalg.norm(self.units - self.middle, axis=1).max()
+
+    def compare(self, ids: np.ndarray, units: np.ndarray) -> pd.DataFrame:
+        """Per vector with a link: ``linked`` vectors in this cell, and the smallest vector its links lead to."""
+        near = np.flatnonzero(np.linalg.norm(units - self.middle, axis=1) <= self.radius + REACH)
+        nodes, place = np.unique(np.concatenate([ids[near], self.ids]), return_inverse=True)
+        own, others = place[: len(near)], place[len(near) :]
+        root = np.arange(len(nodes))
+        linked = np.zeros(len(nodes), np.int64)
+
+        def top(node: int) -> int:
+            while root[node] != node:
+                root[node] = root[root[node]]
+                node = root[node]
+            return int(node)
+
+        for row, other in links(units[near], self.units):
+            a, b = own[row], others[other]
+            apart = a != b
+            a, b = a[apart], b[apart]
+            np.add.at(linked, a, self.copies[other[apart]])
+            for pair in np.unique(root[a] * len(nodes) + root[b]).tolist():
+                x, y = top(pair // len(nodes)), top(pair % len(nodes))
+                root[max(x, y)] = min(x, y)
+            while (root != root[root]).any():
+                root = root[root]
+        found = np.flatnonzero((linked > 0) | (root != np.arange(len(nodes))))
+        return pd.DataFrame({"a": nodes[found], "b": nodes[root[found]], "linked": linked[found]})
+
+
+def _with_cells(distinct: DataFrame) -> DataFrame:
+    """Add ``cell``, the number of the nearest centre of the vector's label; small labels have one cell."""
     sizes = {r["family"]: r["count"] for r in distinct.groupBy("family").count().where(F.col("count") > CELL_ROWS).collect()}
     fitted = {}
     for family, size in sizes.items():
@@ -184,25 +106,64 @@ def _deal(distinct: DataFrame) -> DataFrame:
         sample = distinct.where((F.col("family") == family) & (place < CENTRE_SAMPLE / size)).select("unit").toPandas()
         fitted[family] = centres(np.stack(sample["unit"].to_numpy()), min(-(-size // CELL_ROWS), CENTRE_SAMPLE // 20))
     shared = distinct.sparkSession.sparkContext.broadcast(fitted)
-    reach = np.sqrt(2 - 2 * MIN_COSINE) + 1e-6  # distance of two unit vectors at the edge of the range
 
-    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def nearest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for family, part in frame.groupby("family"):
                 middle = shared.value.get(family)
-                if middle is None:
-                    yield part.assign(cell=0, home=True)
-                    continue
-                rows = np.stack(part["unit"].to_numpy())
-                likeness = rows @ middle.T
-                own = np.argmax(likeness, axis=1)
-                apart = np.linalg.norm(middle[own][:, None] - middle[None], axis=2)
-                # A vector can only be in range of another cell's if it is that near to the plane between both.
-                needed = likeness[np.arange(len(rows)), own][:, None] - likeness <= reach * apart
-                row, cell = np.nonzero(needed)
-                yield part.iloc[row].assign(cell=cell, home=cell == own[row])
+                cell = 0 if middle is None else np.argmax(np.stack(part["unit"].to_numpy()) @ middle.T, axis=1)
+                yield part.assign(cell=cell)
+
+    return distinct.mapInPandas(nearest, "family string, vec_id long, copies long, unit array<double>, cell int")
+
 
-    return distinct.mapInPandas(deal, "family string, vec_id long, copies long, unit array<double>, cell int, home boolean")
+def _laid_out(distinct: DataFrame) -> DataFrame:
+    """The vectors in order of label and cell, in numbered parts of about ``PART_ROWS`` rows."""
+    cells = materialize(_with_cells(distinct), "vector-cells")
+    parts = cells.repartitionByRange(-(-cells.count() // PART_ROWS) or 1, "family", "cell", "vec_id")
+    return materialize(parts.withColumn("part", F.spark_partition_id()), "vector-parts")
+
+
+def _blocks(parts: DataFrame) -> Iterator[tuple[int, int, str, str]]:
+    """First and last part, and first and last label, of runs of parts with about ``BLOCK_VALUES`` numbers."""
+    held = parts.groupBy("part").agg(
+        F.sum(F.size("unit")).alias("values"), F.min("family").alias("low"), F.max("family").alias("high")
+    )
+    run, values = [], 0
+    for row in held.orderBy("part").collect():
+        if run and values + row["values"] > BLOCK_VALUES:
+            yield run[0]["part"], run[-1]["part"], run[0]["low"], run[-1]["high"]
+            run, values = [], 0
+        run.append(row)
+        values += row["values"]
+    if run:
+        yield run[0]["part"], run[-1]["part"], run[0]["low"], run[-1]["high"]
+
+
+def _all_links(parts: DataFrame) -> DataFrame:
+    """``a``, ``b`` and ``linked``: per vector and cell with links, as :meth:`_Cell.compare` finds them."""
+    spark = parts.sparkSession
+    schema = "a long, b long, linked long"
+    path = fresh_path(spark, "vector-links")
+    spark.createDataFrame([], schema).write.parquet(path)
+    for first, last, low, high in _blocks(parts):
+        block = parts.where(F.col("part").between(first, last)).select("family", "cell", "vec_id", "copies", "unit")
+        cells: dict[str, list[_Cell]] = {}
+        for (family, _), rows in block.toPandas().groupby(["family", "cell"]):
+            cells.setdefault(family, []).append(_Cell(rows))
+        shared = spark.sparkContext.broadcast(cells)
+
+        def compare(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for family, rows in frame.groupby("family"):
+                    ids, units = rows["vec_id"].to_numpy(), np.stack(rows["unit"].to_numpy())
+                    for cell in shared.value.get(family, []):
+                        yield cell.compare(ids, units)
+
+        queries = parts.where(F.col("family").between(low, high)).select("family", "vec_id", "unit")
+        queries.mapInPandas(compare, schema).write.mode("append").parquet(path)
+        shared.destroy()
+    return spark.read.schema(schema).parquet(path)
 
 
 def near_duplicates(vectors: DataFrame) -> DataFrame:
@@ -232,16 +193,13 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
     distinct = rows.select("vec_id", "unit").join(heads, F.col("vec_id") == F.col("head")).select(
         "family", "vec_id", "copies", "unit"
     )
-    dealt = _deal(materialize(distinct, "vector-distinct"))
-    found = materialize(
-        dealt.groupBy("family", "cell").applyInPandas(_cell_result, "a long, b long, linked long"), "vector-links"
-    )
+    found = _all_links(_laid_out(materialize(distinct, "vector-distinct")))
     linked = found.groupBy(F.col("a").alias("head")).agg(F.sum("linked").alias("linked"))
     groups = connected_components(found).select(F.col("node").alias("head"), "component")
-    heads = heads.join(linked, "head").join(groups, "head", "left")
+    heads = heads.join(linked, "head", "left").join(groups, "head", "left")
     results = rows.select("vec_id", *keys).join(heads, keys).select(
         F.col("vec_id").alias("own_id"),
-        (F.col("linked") + F.col("copies") - 1).alias("links"),
+        (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("links"),
         F.coalesce("component", "head").alias("component"),
     )
     everything = vectors.select(F.col("vec_id").cast("long"))

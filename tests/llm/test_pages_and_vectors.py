@@ -30,6 +30,8 @@ def test_archived_pages_come_back(spark, scratch):
 
 def test_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL_ROWS", 300)  # several cells
+    monkeypatch.setattr(vectors, "PART_ROWS", 100)  # several parts and blocks
+    monkeypatch.setattr(vectors, "BLOCK_VALUES", 4000)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(60, 16))
     rows = centres[rng.integers(0, 60, 900)] + rng.normal(size=(900, 16)) * 0.2
@@ -48,3 +50,19 @@ def test_links_equal_brute_force(spark, monkeypatch):
     found = {r.vec_id: r for r in vectors.near_duplicates(spark.createDataFrame(table, "vec_id long, embedding array<double>, label int")).collect()}
     assert [(found[i].n_links, found[i].component_id) for i in range(900)] == list(zip(linked.sum(axis=1).tolist(), root.tolist()))
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 906))
+
+
+def test_no_task_holds_a_whole_label_of_spread_out_vectors(spark, monkeypatch):
+    """Vectors without clusters, where no cell can be ruled out, and few links among them."""
+    monkeypatch.setattr(vectors, "CELL_ROWS", 200)
+    monkeypatch.setattr(vectors, "PART_ROWS", 100)
+    monkeypatch.setattr(vectors, "BLOCK_VALUES", 64 * 250)
+    held = []
+    fill = vectors._Cell.__init__
+    monkeypatch.setattr(vectors._Cell, "__init__", lambda cell, rows: held.append(len(rows)) or fill(cell, rows))
+    rows = np.random.default_rng(4).normal(size=(1000, 64))
+    rows[500:510] = rows[:10] + np.random.default_rng(5).normal(size=(10, 64)) * 0.1
+    table = spark.createDataFrame([(i, row.tolist(), 1) for i, row in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r for r in vectors.near_duplicates(table).collect()}
+    assert sum(held) == 1000 and max(held) <= 300
+    assert {i: found[i].component_id for i in found if found[i].n_links} == {i: i % 500 for i in [*range(10), *range(500, 510)]}
