@@ -48,7 +48,12 @@ class ToxicityModel:
 
 
 def train(labelled: DataFrame) -> ToxicityModel | None:
-    """Learn from rows of ``text`` and ``toxic`` (0 or 1); None unless both labels occur."""
+    """Learn from rows of ``text`` and ``toxic`` (0 or 1); None unless both labels occur.
+
+    If the rows are a sample, ``sampled`` is the share of their label that was drawn. The bias is corrected
+    by it, so that scores follow the label's frequency in the whole table, however large that is.
+    """
+    sampled = F.col("sampled") if "sampled" in labelled.columns else F.lit(1.0)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.portions(batches, 0):
@@ -58,12 +63,15 @@ def train(labelled: DataFrame) -> ToxicityModel | None:
                 keys = np.unique(row * N_FEATURES + feature)
                 ends = np.searchsorted(keys, np.arange(1, block.rows) * N_FEATURES)
                 held += [part.astype(np.int32).tobytes() for part in np.split(keys % N_FEATURES, ends)]
-            yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary()), batch.column(1)], names=["held", "toxic"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(held, pa.binary()), *batch.columns[1:]], names=["held", "toxic", "sampled"]
+            )
 
-    rows = labelled.select(F.col("text").cast("string"), F.col("toxic").cast("int")).mapInArrow(
-        extract, "held binary, toxic int"
+    rows = labelled.select(F.col("text").cast("string"), F.col("toxic").cast("int"), sampled.alias("sampled")).mapInArrow(
+        extract, "held binary, toxic int, sampled double"
     ).collect()
-    if len({row["toxic"] for row in rows}) < 2:
+    shares = {row["toxic"]: row["sampled"] for row in rows}
+    if len(shares) < 2:
         return None
     rows.sort(key=lambda r: (r["toxic"], bytes(r["held"])))
     vectors = [np.frombuffer(r["held"], np.int32) for r in rows]
@@ -72,22 +80,22 @@ def train(labelled: DataFrame) -> ToxicityModel | None:
         [(v, np.ones(len(v))) for v in vectors], targets, N_FEATURES
     )
     kept = np.flatnonzero(weights[:, 0])
-    return ToxicityModel(kept, weights[kept, 0], float(bias[0]))
+    return ToxicityModel(kept, weights[kept, 0], float(bias[0] - np.log(shares[1] / shares[0])))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts of a repeatable sample of labelled documents, about ``SAMPLE_PER_LABEL`` of each label.
 
-    Labels other than 0 and 1, and labels without a document, are ignored. The sampled labels are few
+    ``sampled`` is the share of the label's documents that was drawn. Labels other than 0 and 1, and labels
+    without a document, are ignored. The sampled labels are few
     by construction, so they are broadcast and no text is shuffled.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
     sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, SAMPLE_PER_LABEL / sizes.get(1, 1)).otherwise(
-        SAMPLE_PER_LABEL / sizes.get(0, 1)
-    )
+    shares = {toxic: min(1.0, SAMPLE_PER_LABEL / sizes.get(toxic, 1)) for toxic in (0, 1)}
+    labels = labels.withColumn("sampled", F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]))
     place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
-    return docs.select("doc_id", "text").join(F.broadcast(labels.where(place < share)), "doc_id").drop("doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(labels.where((place < F.col("sampled")) | (F.col("sampled") == 1))), "doc_id").drop("doc_id")
 
 
 def score(docs: DataFrame, model: ToxicityModel | None, keep: dict[str, Column]) -> DataFrame:

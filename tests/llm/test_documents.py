@@ -164,6 +164,17 @@ def test_classifiers_learn(spark):
     assert toxicity.score(table, model, fold).where("doc_id >= 400 and toxic = predicted").count() >= 198
 
 
+def test_toxicity_scores_do_not_depend_on_the_sample(spark, monkeypatch):
+    """Texts that tell nothing score like the share of toxic ones, also if each label is sampled to one size."""
+    rng = np.random.default_rng(2)
+    rows = [(i, " ".join(rng.choice(BASE.split(), 5)), int(i % 10 == 0)) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_LABEL", 300)
+    model = toxicity.train(toxicity.labelled_sample(table, table))
+    blank = spark.createDataFrame([(1, "")], "doc_id long, text string")
+    assert toxicity.score(blank, model, {"doc_id": F.col("doc_id")}).first()["score"] < 0.2
+
+
 def test_shards_fit_and_keep_all_rows(spark):
     rows = spark.range(3000).select((F.col("id") % 1500).alias("doc_id"), F.repeat(F.lit("x"), F.lit(100)).alias("text"))
     hot = spark.range(200).select(F.lit(-1).cast("long").alias("doc_id"), F.repeat(F.lit("y"), F.lit(100)).alias("text"))
