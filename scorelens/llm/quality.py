@@ -19,9 +19,12 @@ from scorelens.session import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
-# Share of a group's documents that the robust estimate rests on.
-CORE_SHARE = 0.75
-CONCENTRATION_STEPS = 3
+# Share of a group's documents that the robust estimate rests on, and the factor from the covariance of
+# that core to the whole's: for five normal statistics, 0.51 / P(chi-square with 7 degrees of freedom < 4.425).
+CORE_SHARE = 0.51
+CORE_SCALE = 1.887
+# Steps end once no determinant's logarithm falls by this much.
+SETTLED = 0.01
 # Groups with fewer usable documents share the estimate of all documents.
 MIN_GROUP = 200
 # Squared distance beyond which a document is an outlier: the chi-square value with five degrees of freedom
@@ -110,49 +113,91 @@ def _vector() -> dict[str, Column]:
 _DIMS = len(VECTOR)
 
 
+_PAIRS = [(i, j) for i in range(_DIMS) for j in range(i, _DIMS)]
+
+
 def _moments(rows: DataFrame) -> DataFrame:
-    """Mean and upper triangle of the covariance of the vectors, per group."""
-    pairs = [(i, j) for i in range(_DIMS) for j in range(i, _DIMS)]
-    return rows.groupBy("family").agg(
+    """Mean and upper triangle of the covariance of the vectors, per group and start."""
+    return rows.groupBy("family", "start").agg(
         F.array(*[F.avg(F.col("x")[i]) for i in range(_DIMS)]).alias("centre"),
-        F.array(*[F.covar_pop(F.col("x")[i], F.col("x")[j]) for i, j in pairs]).alias("spread"),
+        F.array(*[F.covar_pop(F.col("x")[i], F.col("x")[j]) for i, j in _PAIRS]).alias("spread"),
+    )
+
+
+def _starts(core: DataFrame) -> DataFrame:
+    """First estimates per group: all its documents, medians with robust scales, and medians alone."""
+    medians = core.groupBy("family").agg(
+        F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(_DIMS)]).alias("centre")
+    )
+    medians = materialize(medians, "quality-medians")
+    away = [F.abs(F.col("x")[i] - F.col("centre")[i]) for i in range(_DIMS)]
+    # The median distance from the median is 1 / 1.4826 standard deviations of a normal distribution.
+    squares = [F.pow(1.4826 * F.percentile_approx(a, 0.5, 1000), F.lit(2.0)) for a in away]
+    scaled = core.join(medians, "family").groupBy("family").agg(
+        F.first("centre").alias("centre"),
+        F.array(*[squares[i] if i == j else F.lit(0.0) for i, j in _PAIRS]).alias("spread"),
     )
+    flat = medians.withColumn("spread", F.array(*[F.lit(0.0) for _ in _PAIRS]))
+    named = [frame.select("family", F.lit(n).alias("start"), "centre", "spread") for n, frame in [(1, scaled), (2, flat)]]
+    return _moments(core.withColumn("start", F.lit(0))).unionByName(named[0]).unionByName(named[1])
 
 
-def _estimate(rows: DataFrame) -> DataFrame:
-    """Per group: centre and the inverse of its covariance, with each statistic's floor added."""
+def _inverted(moments: DataFrame) -> DataFrame:
+    """Per group and start: centre, the inverse of its rescaled covariance with each statistic's floor
+    added, and ``volume``, the logarithm of that covariance's determinant."""
     floor = np.diag(np.square(list(VECTOR.values())))
     upper = np.triu_indices(_DIMS)
 
     def invert(batches):
         for frame in batches:
-            inverses = []
+            inverses, volumes = [], []
             for packed in frame["spread"]:
                 spread = np.zeros((_DIMS, _DIMS))
                 spread[upper] = packed
-                spread = spread + np.triu(spread, 1).T
-                inverses.append(np.linalg.inv(spread + floor).ravel().tolist())
-            yield frame[["family", "centre"]].assign(inverse=inverses)
+                spread = CORE_SCALE * (spread + np.triu(spread, 1).T) + floor
+                inverses.append(np.linalg.inv(spread).ravel().tolist())
+                volumes.append(float(np.linalg.slogdet(spread)[1]))
+            yield frame[["family", "start", "centre"]].assign(inverse=inverses, volume=volumes)
 
-    inverted = _moments(rows).mapInPandas(invert, "family string, centre array<double>, inverse array<double>")
-    return materialize(inverted, "quality-estimate")
+    schema = "family string, start int, centre array<double>, inverse array<double>, volume double"
+    return materialize(moments.mapInPandas(invert, schema), "quality-estimate")
 
 
 def _with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
-    """Add the squared Mahalanobis distance of ``x`` from the centre of its group."""
+    """Add the squared Mahalanobis distance of ``x`` from the centre of its group, for each of its estimates."""
     away = [F.col("x")[i] - F.col("centre")[i] for i in range(_DIMS)]
     terms = [away[i] * away[j] * F.col("inverse")[i * _DIMS + j] for i in range(_DIMS) for j in range(_DIMS)]
     joined = rows.join(estimate, "family", "left")
     return joined.withColumn("distance", sum(terms[1:], terms[0])).drop("centre", "inverse")
 
 
+def _tightest(core: DataFrame) -> DataFrame:
+    """Per group: centre and inverse of the smallest estimate that the concentration steps settle on."""
+    estimate, steps = _inverted(_starts(core)), 0
+    while True:
+        cuts = _with_distance(core, estimate).groupBy("family", "start").agg(
+            F.percentile_approx("distance", CORE_SHARE, 1000).alias("cut")
+        )
+        bounded = materialize(estimate.drop("volume").join(cuts, ["family", "start"]), "quality-cuts")
+        after = _inverted(_moments(_with_distance(core, bounded).where(F.col("distance") <= F.col("cut"))))
+        before = estimate.select("family", "start", F.col("volume").alias("earlier"))
+        shrunk = after.join(before, ["family", "start"]).agg(F.max(F.col("earlier") - F.col("volume"))).first()[0]
+        estimate, steps = after, steps + 1
+        # The first step leaves the starts, whose determinants are not comparable with those of a core.
+        if shrunk is None or (steps > 1 and shrunk < SETTLED):
+            break
+    best = estimate.groupBy("family").agg(F.min_by(F.struct("centre", "inverse"), F.struct("volume", "start")).alias("best"))
+    return materialize(best.select("family", "best.*"), "quality-estimate")
+
+
 def robust_outliers(stats: DataFrame) -> DataFrame:
     """Add ``distance`` and ``outlier`` to rows of :func:`text_statistics`.
 
-    Concentration steps start from all usable documents, keep those nearest to the centre and estimate
-    again. Documents below ``MIN_WORDS`` words are too short to describe and stay out of the estimates.
-    Groups too small for an estimate of their own are estimated together. An empty table gives an
-    empty table.
+    Concentration steps keep the documents nearest to the centre and estimate again, from several starts,
+    until no estimate shrinks any more; the one with the smallest determinant counts. Junk is thus found
+    as long as it makes up less than half of a group. Documents below ``MIN_WORDS`` words are too short to
+    describe and stay out of the estimates. Groups too small for an estimate of their own are estimated
+    together. An empty table gives an empty table.
     """
     usable = F.col("n_words") >= MIN_WORDS
     vectors = stats.withColumn("x", F.array(*_vector().values())).withColumn(
@@ -163,14 +208,8 @@ def robust_outliers(stats: DataFrame) -> DataFrame:
         "family", F.when(F.col("count").isNotNull(), F.col("family")).otherwise("small groups")
     )
     grouped = materialize(grouped.drop("count"), "quality-vectors")
-    core = grouped.where(usable)
-    estimate = _estimate(core)
-    for _ in range(CONCENTRATION_STEPS):
-        measured = _with_distance(core, estimate)
-        cut = measured.groupBy("family").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("cut"))
-        estimate = _estimate(measured.join(cut, "family").where(F.col("distance") <= F.col("cut")))
     return (
-        _with_distance(grouped, estimate)
+        _with_distance(grouped, _tightest(grouped.where(usable)))
         .withColumn("outlier", F.coalesce(F.col("distance") > MAX_DISTANCE, F.lit(False)))
         .drop("x", "family")
     )

@@ -147,6 +147,19 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert len(found) == len(_texts()) + 1
 
 
+def test_junk_in_a_third_of_a_group_is_found(spark):
+    """Counts made up for the test: one document in three is a quarter symbols, the others a hundredth."""
+    rng = np.random.default_rng(7)
+    rows = []
+    for i in range(900):
+        words = int(rng.integers(100, 400))
+        chars = int(words * rng.normal(5, 0.3))
+        rows.append((i, "en", "web", words, chars, int(chars * (0.25 if i % 3 == 0 else 0.01)), 0, 0, 10))
+    names = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
+    found = _by_id(quality.robust_outliers(spark.createDataFrame(rows, "doc_id long, lang string, source string, " + names)))
+    assert [found[i].outlier for i in range(900)] == [i % 3 == 0 for i in range(900)]
+
+
 def test_classifiers_learn(spark):
     words = {"en": "the house and garden", "de": "das haus und der garten", "fr": "la maison et le jardin"}
     rng = np.random.default_rng(0)
