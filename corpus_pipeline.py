@@ -14,11 +14,19 @@ from scorelens.llm.queries import vocabulary
 from scorelens.session import materialize
 from scorelens.sources.tables import read_table
 
+ROW = "row number"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``ROW`` number, written so that each row has the same number in every scan."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    kept = quality.quality_verdicts(docs).where("kept").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Drop documents that the quality rules reject; each row is judged by itself, whatever its id."""
+    rows = _numbered(docs)
+    kept = quality.quality_verdicts(rows.withColumn("doc_id", F.col(ROW))).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,9 +36,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = ngram_join.similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near copies, the one with the smallest id; null ids come last."""
+    rows = _numbered(docs)
+    groups = ngram_join.similar_documents(rows.withColumn("doc_id", F.col(ROW)))
+    groups = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = groups.groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

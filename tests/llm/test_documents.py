@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from scorelens.llm import bpe, language, ngram_join, packing, pii, quality, sharding, toxicity
 from scorelens.llm.queries import vocabulary
 
@@ -211,3 +212,16 @@ def test_empty_tables_and_texts_give_defined_results(spark):
         assert result.count() == 0
     blank = spark.createDataFrame([(1, None), (2, " 12 "), (3, "")], "doc_id long, text string")
     assert {r.lang_pred for r in language.predict(blank, None, {"doc_id": F.col("doc_id")}).collect()} == {"und"}
+
+
+def test_pipeline_filters_rows_not_ids(spark):
+    """Null and repeated ids: each row is kept or dropped by its own text."""
+    other = BASE.replace("alpha", "beta")
+    rows = [(None, BASE), (None, other), (1, BASE), (1, "short"), (2, other), (2, other), (3, LONG)]
+    table = spark.createDataFrame([(i, text, "en", None, 0.5) for i, text in rows], SCHEMA)
+    good = corpus_pipeline.keep_good(spark, table, "")
+    key = lambda row: (row[0] or 0, row[1])
+    found = [(r.doc_id, r.text) for r in good.collect()]
+    assert sorted(found, key=key) == sorted([r for r in rows if r[1] not in ("short", LONG)], key=key)
+    single = corpus_pipeline.drop_near_copies(spark, table, "")
+    assert sorted((r.doc_id, r.text) for r in single.collect()) == [(1, BASE), (1, "short"), (2, other), (3, LONG)]
