@@ -66,3 +66,15 @@ def test_no_task_holds_a_whole_label_of_spread_out_vectors(spark, monkeypatch):
     found = {r.vec_id: r for r in vectors.near_duplicates(table).collect()}
     assert sum(held) == 1000 and max(held) <= 300
     assert {i: found[i].component_id for i in found if found[i].n_links} == {i: i % 500 for i in [*range(10), *range(500, 510)]}
+
+
+def test_isolated_pairs_are_found(spark):
+    """A few pairs near the edge of the range among many vectors without any link."""
+    rng = np.random.default_rng(6)
+    rows = rng.normal(size=(6000, 64))
+    rows[3001:3600:30] = rows[1:600:30] + rng.normal(size=(20, 64)) * 0.3
+    table = spark.createDataFrame([(i, row.tolist(), 1) for i, row in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    linked = vectors.near_duplicates(table).where("n_links > 0").select("vec_id", "component_id").collect()
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    pairs = [(i, i + 3000) for i in range(1, 600, 30) if unit[i] @ unit[i + 3000] >= 0.93]
+    assert len(pairs) > 10 and {tuple(r) for r in linked} == {(i, pair[0]) for pair in pairs for i in pair}
