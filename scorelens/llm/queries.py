@@ -10,7 +10,21 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from scorelens.llm import bpe, language, ngram_join, packing, pii, quality, sharding, toxicity, vectors, warc
+from scorelens.llm import (
+    bpe,
+    language,
+    licenses,
+    ngram_join,
+    packing,
+    pii,
+    quality,
+    resampling,
+    sharding,
+    spelling,
+    toxicity,
+    vectors,
+    warc,
+)
 from scorelens.session import fresh_path
 from scorelens.sources.tables import read_table
 
@@ -106,3 +120,37 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     index = warc.write_index(captures, folder)
     found = warc.look_up(captures.select("key", "page_id"), index, folder)
     return warc.read_records(found, folder).drop("payload")
+
+
+# Phrases whose places are counted in every document.
+COUNTED_PHRASES = ["mit license", "apache license", "general public license"]
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find licences in every document: places of the counted phrases, their labels, all labels, best score."""
+    found = licenses.scan(read_table(spark, data_dir, "documents"), {"doc_id": F.col("doc_id")})
+    counted = F.filter("found", lambda entry: entry["phrase"].isin(COUNTED_PHRASES))
+    labels = lambda entries: F.array_join(F.array_sort(F.array_distinct(entries["label"])), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(counted).cast("long").alias("n_base"),
+        F.array_min(counted["start"]).alias("first_word"),
+        F.array_max(counted["start"]).alias("last_word"),
+        labels(counted).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max("found.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the twentieth of the documents nearest to the benchmark's texts: each document's score and rank."""
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    drawn = resampling.draw(resampling.importance(docs, target), percent=5)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the words of all documents, some damaged on purpose, by spelling: word, form, root and counts."""
+    words = spelling.word_counts(read_table(spark, data_dir, "documents"), damage=True)
+    return spelling.spelling_variants(words).select("word", "form", "root", "n", "n_near", "form_n")

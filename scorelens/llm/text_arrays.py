@@ -20,6 +20,9 @@ BLOCK_BYTES = 1 << 20
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+# Everything in ASCII but letters and digits.
+PUNCTUATION = np.array([value < 0x80 and not chr(value).isalnum() for value in range(256)])
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
