@@ -5,8 +5,9 @@ n-grams. A first product tells, for each document, how many of its n-grams any o
 that is below the bound that its size sets, no partner can exist and the document is discarded. What
 remains is linked to a few representatives each, by exact overlap. The same product, taken between the
 groups found so far, then leaves only documents that may still link two groups. It is repeated, since
-the fewer n-grams a document shares, the smaller a partner has to be. The pairs of what is left are
-enumerated over their rarest n-grams. Links are found without writing out all pairs of a large group.
+the fewer n-grams a document shares, the smaller a partner has to be. Documents left are compared with
+representatives of other groups, which merges most groups of one family. Only then are the pairs of what is
+left enumerated over their rarest n-grams. Links are found without writing out all pairs of a large group.
 
 N-grams are compared by 64-bit hashes. Equal texts are reduced to one before any product.
 """
@@ -18,7 +19,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.window import Window
 
 from scorelens.llm import text_arrays as ta
 from scorelens.llm.components import connected_components
@@ -34,6 +34,8 @@ MIN_BLOCKS = 32
 SIGNATURES = 6
 # Products between groups, each with the bounds that the one before it gave.
 GROUP_PRODUCTS = 3
+# Rounds at most in which groups are merged through representatives of other groups.
+MERGE_ROUNDS = 2
 # Cells of the filter that keeps most discarded documents' text from being read again.
 FILTER_CELLS = 1 << 20
 
@@ -276,28 +278,81 @@ def _representative_pairs(sets: DataFrame) -> DataFrame:
     return signs.join(heads, ["place", "mark"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
 
 
+def _crossing_pairs(sets: DataFrame) -> DataFrame:
+    """Pair every document with one representative of each signature value that is in another component."""
+    own = 1 - F.col("shared") / F.size("grams")
+    signs = sets.select("doc_id", "component", own.alias("own"), F.posexplode("marks").alias("place", "mark"))
+    best = F.min(F.struct("own", "doc_id", "component"))
+    heads = signs.groupBy("place", "mark", "component").agg(F.min(F.struct("own", "doc_id")).alias("head"))
+    heads = heads.select("place", "mark", "head.own", "head.doc_id", "component")
+    first = heads.groupBy("place", "mark").agg(best.alias("first"))
+    others = heads.join(first, ["place", "mark"]).where(F.col("component") != F.col("first.component"))
+    both = others.groupBy("place", "mark").agg(F.first("first").alias("first"), best.alias("second"))
+    head = F.when(F.col("component") != F.col("first.component"), F.col("first.doc_id")).otherwise(F.col("second.doc_id"))
+    return signs.join(both, ["place", "mark"]).select(F.col("doc_id").alias("a"), head.alias("b")).distinct()
+
+
 def _room(most: Column, sizes: Column) -> Column:
     """Whether an overlap of at most ``most`` can suffice for two sets of ``sizes`` n-grams together."""
     return (100 + MIN_PERCENT) * most >= MIN_PERCENT * sizes
 
 
-def _remaining_pairs(sets: DataFrame) -> DataFrame:
-    """All pairs across components that can reach the bound, found by the rarest n-gram that they share.
+def _count_block(table: pa.Table) -> pa.Table:
+    """For each owner in one block: its n-grams that another family has too, and how many owners have each."""
+
+    def joined(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+    sizes = joined("sizes", np.uint32)
+    column = joined("low", np.uint32) | joined("high", np.uint16).astype(np.uint64) << np.uint64(32)
+    owner, family = (np.repeat(joined(name, np.int64), sizes) for name in ("owners", "families"))
+    order = np.argsort(column)
+    ordered = column[order]
+    begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    counts = np.diff(np.append(begins, len(ordered)))
+    crossing = np.minimum.reduceat(family[order], begins) != np.maximum.reduceat(family[order], begins)
+    owners = np.zeros(len(column), np.int64)
+    owners[order] = np.repeat(np.where(crossing, counts, 0), counts)
+    column, owner, owners = column[owners > 0], owner[owners > 0], owners[owners > 0]
+    order = np.argsort(owner, kind="stable")
+    held, first = np.unique(owner[order], return_index=True)
+    pack = lambda values: pa.array([part.tobytes() for part in np.split(values[order], first[1:])][: len(held)], pa.binary())
+    return pa.table({"doc_id": pa.array(held, pa.int64()), "grams": pack(column), "docs": pack(owners)})
+
+
+def _rare_ngrams(sets: DataFrame) -> DataFrame:
+    """The n-grams by which a document can meet a partner in another component, with the overlap left from there.
 
     A document's n-grams are put in order: first those that no other component has, then the rarest. If
-    the first one shared with a partner is in place p of n, at most n + 1 - p are shared in all. That
-    limits the partner's size, so frequent n-grams rarely join anything.
+    the first one shared with a partner is in place p of n, at most n + 1 - p are shared in all.
     """
-    entries = sets.select("doc_id", "component", "shared", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
-    common = entries.groupBy("gram").agg(
-        F.count(F.lit(1)).alias("docs"), F.min("component").alias("low"), F.max("component").alias("high")
+    entries = sets.agg(F.sum(F.size("grams"))).first()[0] or 0
+    counted = _set_blocks(sets, _blocks(entries)).groupBy("block").applyInArrow(
+        _count_block, "doc_id long, grams binary, docs binary"
     )
-    order = Window.partitionBy("doc_id").orderBy("docs", "gram")
-    total = Window.partitionBy("doc_id")
-    crossing = entries.join(common.where("low <> high"), "gram").withColumn("crossing", F.count(F.lit(1)).over(total))
-    after = F.col("crossing") + 1 - F.row_number().over(order)
-    ranked = crossing.select("gram", "doc_id", "component", "n", F.least("shared", after).alias("most"))
-    rare = materialize(ranked.where(_large_enough(F.col("most"), F.col("n"))), "ngram-rare")
+    counted = counted.groupBy("doc_id").agg(F.collect_list(F.struct("grams", "docs")).alias("parts"))
+    rows = sets.select("doc_id", "component", "shared", F.size("grams").alias("n")).join(counted, "doc_id")
+    names = ["gram", "doc_id", "component", "n", "most"]
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                grams = np.frombuffer(b"".join(part["grams"] for part in row["parts"]), np.int64)
+                docs = np.frombuffer(b"".join(part["docs"] for part in row["parts"]), np.int64)
+                most = np.minimum(np.arange(len(grams), 0, -1), row["shared"])
+                kept = np.lexsort((grams, docs))[100 * most >= MIN_PERCENT * row["n"]]
+                same = [np.full(len(kept), row[name]) for name in names[1:4]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (grams[kept], *same, most[: len(kept)])], names=names)
+
+    return rows.mapInArrow(rank, ", ".join(f"{name} long" for name in names))
+
+
+def _remaining_pairs(sets: DataFrame) -> DataFrame:
+    """All pairs across components that can reach the bound, found by the rarest n-gram that they share.
+
+    The overlap left at an n-gram limits the partner's size, so frequent n-grams rarely join anything.
+    """
+    rare = materialize(_rare_ngrams(sets), "ngram-rare")
     smallest = rare.groupBy("gram").agg(F.min("n").alias("least"))
     roomy = rare.join(smallest, "gram").where(_room(F.col("most"), F.col("n") + F.col("least")))
     rare = materialize(roomy, "ngram-rare")
@@ -309,17 +364,35 @@ def _remaining_pairs(sets: DataFrame) -> DataFrame:
     return met.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
 
-def _open_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _still_open(grouped: DataFrame) -> DataFrame:
     """Those documents that share enough n-grams with other components to have a partner there."""
-    found = connected_components(links).withColumnRenamed("node", "doc_id")
-    grouped = sets.drop("marks").join(found, "doc_id", "left")
-    grouped = materialize(grouped.withColumn("component", F.coalesce("component", "doc_id")), "ngram-groups")
+    entries = grouped.agg(F.sum(F.size("grams"))).first()[0] or 0
+    shared = _shared_ngrams(_set_blocks(grouped, _blocks(entries))).withColumnRenamed("owner", "doc_id")
     enough = _large_enough(F.col("shared"), F.size("grams"))
+    return materialize(grouped.drop("shared").join(shared, "doc_id").where(enough), "ngram-open")
+
+
+def _regrouped(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The documents with the ``component`` that the links put them in; without a link, one of their own."""
+    found = connected_components(links).withColumnRenamed("node", "doc_id")
+    grouped = sets.drop("component").join(found, "doc_id", "left")
+    return materialize(grouped.withColumn("component", F.coalesce("component", "doc_id")), "ngram-groups")
+
+
+def _open_sets(sets: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents that may still link two components, and the links that merged components on the way."""
+    grouped = _regrouped(sets, links)
     for _ in range(GROUP_PRODUCTS):
-        entries = grouped.agg(F.sum(F.size("grams"))).first()[0] or 0
-        shared = _shared_ngrams(_set_blocks(grouped, _blocks(entries))).withColumnRenamed("owner", "doc_id")
-        grouped = materialize(grouped.drop("shared").join(shared, "doc_id").where(enough), "ngram-open")
-    return grouped
+        grouped = _still_open(grouped)
+    merged = links.limit(0)
+    for _ in range(MERGE_ROUNDS):
+        found = materialize(_similar(_crossing_pairs(grouped), grouped), "ngram-links")
+        if found.isEmpty():
+            break
+        merged = merged.unionByName(found)
+        known = grouped.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
+        grouped = _still_open(_regrouped(grouped, found.unionByName(known)))
+    return grouped, merged
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -345,9 +418,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
     grams = materialize(_with_ngrams(docs, chosen), "ngram-lists")
     links = materialize(_similar(_representative_pairs(grams), grams), "ngram-links")
-    open_sets = _open_sets(grams, links)
+    open_sets, merged = _open_sets(grams, links)
     more = materialize(_similar(_remaining_pairs(open_sets), open_sets), "ngram-links")
-    found = connected_components(links.unionByName(more)).select(F.col("node").alias("head"), "component")
+    found = connected_components(links.unionByName(merged).unionByName(more)).select(F.col("node").alias("head"), "component")
     heads = distinct.join(found, "head", "left").withColumn("component", F.coalesce("component", "head"))
     return sets.join(heads.drop("head"), prints, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")

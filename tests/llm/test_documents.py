@@ -53,6 +53,36 @@ def test_ngram_join_equals_brute_force(docs):
     ]
 
 
+def _components(texts):
+    """Smallest index reachable by links, for every text, from all pairs."""
+    sets = [_shingles(text) for text in texts]
+    root = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    return root
+
+
+def test_ngram_join_merges_a_family_with_a_line_in_every_document(spark):
+    """Copies that drift apart, so that groups link only through some members; all texts share one line."""
+    rng = np.random.default_rng(11)
+    line = " ".join(f"common{i}" for i in range(12))
+    base = [f"stem{i}" for i in range(90)]
+    texts = []
+    for i in range(260):
+        words = list(base)
+        for place in rng.choice(90, rng.integers(1, 5), replace=False):
+            words[place] = f"new{rng.integers(60)}"
+        texts.append(line + " " + " ".join(words))
+    texts += [line + " " + " ".join(f"own{i}x{j}" for j in range(30)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {row["doc_id"]: row["component_id"] for row in ngram_join.similar_documents(docs).collect()}
+    expected = _components(texts)
+    assert len(set(expected)) > 61 and [found[i] for i in range(len(texts))] == expected
+
+
 def test_ngram_join_finds_all_links_of_altered_copies(spark):
     """Copies altered so much that only some pairs reach the threshold."""
     rng = np.random.default_rng(5)
