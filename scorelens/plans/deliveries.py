@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 
 from scorelens.operators import comparison as CT
 from scorelens.operators import snapshots as SN
-from scorelens.schemas import LOAN_COLUMNS, SCORE_COLUMNS
-from scorelens.session import fresh_path, materialize
+from scorelens.operators.merge import KEY
+from scorelens.schemas import COMPARISON_COLUMNS, LOAN_COLUMNS, SCORE_COLUMNS
+from scorelens.session import Workspace, fresh_path, materialize, remove_folder
+from scorelens.sources import catalog
 from scorelens.sources import delimited as D
+from scorelens.sources import parquet as PQ
 from scorelens.sources import tables
 from scorelens.streaming import common as versions
 
 LINE_KEYS = ["source_file", "line_number"]
+# Order of the rows in the published comparison table.
+COMPARISON_ORDER = ("acquisition_quarter", "fico_score", "vs4_trimerge")
+AUDIT_TIMES = ["created_at", "updated_at"]
 
 
 def glossary_fields(spark: SparkSession, data_dir: str) -> list[str]:
@@ -83,8 +89,8 @@ def loan_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return SN.current_rows(tables.loans(spark, data_dir))
 
 
-def publish_version(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as the next version of the table under ``root`` and read it back.
+def publish_version(df: DataFrame, root: str, sort_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as the next version of the table under ``root``, in order of ``sort_by``, and read it back.
 
     Readers take the newest complete version, so they see the old table or the new one, never a mix, and
     a write that stops half way changes nothing.
@@ -92,10 +98,23 @@ def publish_version(df: DataFrame, root: str) -> DataFrame:
     spark = df.sparkSession
     latest = versions.latest_version(spark, root)
     path = versions.version_path(root, 0 if latest is None else latest + 1)
-    df.write.mode("overwrite").parquet(path)
+    if sort_by:
+        PQ.write_sorted(df, path, sort_by)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def publish_comparison(
+    rows: DataFrame, root: str, database: str = "scorelens", table: str = "credit_score_comparison"
+) -> DataFrame:
+    """Write the comparison table's next version under ``root`` and move the catalog's table and views to it."""
+    publish_version(rows.select(*COMPARISON_COLUMNS), root, COMPARISON_ORDER)
+    spark = rows.sparkSession
+    newest = versions.version_path(root, versions.latest_version(spark, root))
+    return catalog.publish_comparison_table(spark, newest, database, table)
+
+
 def current_version(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete version of the table under ``root``, or None if it has none."""
     latest = versions.latest_version(spark, root)
@@ -127,21 +146,27 @@ def comparison_batch(
 
 
 def run_comparison_upsert(
-    existing: DataFrame, batch: DataFrame, quarantined: DataFrame, batch_time: datetime, root: str
+    existing: DataFrame,
+    batch: DataFrame,
+    quarantined: DataFrame,
+    batch_time: datetime,
+    root: str,
+    database: str = "scorelens",
 ) -> DataFrame:
-    """Merge a batch into the versioned comparison table; return inserted, updated and unchanged counts.
+    """Merge a batch into the published comparison table; return inserted, updated and unchanged counts.
 
-    The table lies under ``root/table``, and ``existing`` gives its first version where it has none yet.
+    Its versions lie under ``root/table``, and ``existing`` gives the first where there is none yet. The
+    catalog's table and both views change to the new version in one step.
     Rows of the batch that break a rule change nothing and are added to ``root/quarantine``.
     """
     table = f"{root}/table"
     before = current_version(existing.sparkSession, table)
     if before is None:
-        before = publish_version(existing, table)
+        before = publish_comparison(existing, table, database)
     batch = materialize(batch, "comparison-batch")
     quarantined.withColumn("batch_time", F.lit(batch_time)).write.mode("append").parquet(f"{root}/quarantine")
     counts = materialize(SN.comparison_upsert_counts(before, batch), "comparison-counts")
-    publish_version(SN.comparison_upsert(before, batch, batch_time), table)
+    publish_comparison(SN.comparison_upsert(before, batch, batch_time), table, database)
     return counts
 
 
@@ -154,6 +179,71 @@ def comparison_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_version(spark, f"{root}/table")
 
 
+def run_file_withdrawal(
+    loans: DataFrame, scores: DataFrame, delivered: DataFrame, source_file: str, root: str, database: str = "scorelens"
+) -> DataFrame:
+    """Take one delivered file back from the published comparison table; return removed, restored and unchanged counts.
+
+    ``loans`` and ``scores`` are the tables from before any delivery, ``delivered`` the valid rows of all
+    files. Only loans that the file names can differ, so only their rows are built anew, from what is left.
+    Loans that no other source has are removed, others get back the values they would have without the
+    file. If nothing differs, as for a file withdrawn before, no new version is written.
+    """
+    spark, table, now = loans.sparkSession, f"{root}/table", datetime.now(timezone.utc)
+    from_file = F.col("source_file") == source_file
+    values = [c for c in COMPARISON_COLUMNS if c not in AUDIT_TIMES]
+    with Workspace(spark, "withdrawal") as work:
+        named = work.store(delivered.where(from_file).select(KEY).distinct(), "loans")
+        of_loans = lambda rows: rows.join(named, KEY, "left_semi")
+        known = work.store(of_loans(scores), "scores")
+        first, _ = CT.build_comparison_rows(of_loans(loans), known, now)
+        others, _ = CT.build_comparison_rows(of_loans(delivered.where(~from_file)), known, now)
+        without = SN.comparison_upsert(first, others, now)
+        current = current_version(spark, table)
+        keys = named.select(F.col(KEY).cast("string"))
+        row = lambda name: F.struct(*[F.struct(*values).alias("values"), *AUDIT_TIMES]).alias(name)
+        old = current.join(keys, KEY, "left_semi").select(KEY, row("old"))
+        both = old.join(without.select(KEY, row("new")), KEY, "full")
+        same = F.col("old.values").eqNullSafe(F.col("new.values"))
+        created = F.coalesce("old.created_at", "new.created_at")
+        changed = both.select(
+            F.when(same, F.col("old")).when(
+                F.col("new").isNotNull(),
+                F.struct(F.col("new.values"), created.alias("created_at"), F.col("new.updated_at")),
+            ).alias("row"),
+            same.alias("same"),
+        )
+        changed = work.store(changed, "rows")
+        counts = changed.agg(
+            F.count_if(F.col("row").isNull()).alias("removed"), F.count_if(F.col("row").isNotNull() & ~F.col("same")).alias("restored")
+        ).first()
+        if counts["removed"] or counts["restored"]:
+            kept = current.join(keys, KEY, "left_anti").select(*COMPARISON_COLUMNS)
+            back = changed.where(F.col("row").isNotNull()).select("row.values.*", *[f"row.{c}" for c in AUDIT_TIMES])
+            publish_comparison(kept.unionByName(back), table, database)
+    unchanged = current_version(spark, table).count() - counts["restored"]
+    return spark.createDataFrame([(*counts, unchanged)], "removed long, restored long, unchanged long")
+
+
+def delivery_file_withdrawal(spark: SparkSession, data_dir: str, source_file: str | None = None) -> DataFrame:
+    """The comparison table after a month's delivery was applied and one of its files, by default the first, taken back."""
+    root, batch_time = fresh_path(spark, "file-withdrawal"), datetime.now(timezone.utc)
+    loans, scores = tables.loans(spark, data_dir), tables.scores(spark, data_dir)
+    delivered = materialize(delivered_rows(spark, data_dir), "delivered-rows")
+    existing, _ = CT.build_comparison_rows(loans, scores, batch_time)
+    batch, quarantined = CT.build_comparison_rows(delivered, scores, batch_time)
+    run_comparison_upsert(existing, batch, quarantined, batch_time, root)
+    if source_file is None:
+        source_file = tables.loan_lines(spark, data_dir).agg(F.min("source_file")).first()[0]
+    if source_file is not None:
+        run_file_withdrawal(loans, scores, delivered, source_file, root)
+    table = f"{root}/table"
+    # The version before the last stays for queries that still read it.
+    for version in range(versions.latest_version(spark, table) - 1):
+        remove_folder(spark, versions.version_path(table, version))
+    return current_version(spark, table)
+
+
 def scan_delivery_files(
     spark: SparkSession, files: str | list[str], field_names: list[str], quarantine: str | None = None
 ) -> DataFrame:
@@ -197,7 +287,7 @@ def quarter_changes(before: DataFrame, after: DataFrame, batch_time: datetime) -
 
 
 def run_monthly_delivery(
-    loans: DataFrame, comparison: DataFrame, scores: DataFrame, parsed: DataFrame, root: str
+    loans: DataFrame, comparison: DataFrame, scores: DataFrame, parsed: DataFrame, root: str, database: str = "scorelens"
 ) -> DataFrame:
     """Apply a month's parsed delivery lines to the loan and comparison tables; report each quarter's change.
 
@@ -213,10 +303,10 @@ def run_monthly_delivery(
     table = f"{root}/comparison/table"
     before = current_version(spark, table)
     if before is None:
-        before = publish_version(comparison, table)
+        before = publish_comparison(comparison, table, database)
     batch_time = datetime.now(timezone.utc)
     batch, quarantined = CT.build_comparison_rows(delivered, scores, batch_time)
-    run_comparison_upsert(before, batch, quarantined, batch_time, f"{root}/comparison")
+    run_comparison_upsert(before, batch, quarantined, batch_time, f"{root}/comparison", database)
     return quarter_changes(before, current_version(spark, table), batch_time)
 
 

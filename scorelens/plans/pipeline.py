@@ -16,7 +16,7 @@ from scorelens.operators import merge as M
 from scorelens.plans import analysis, deliveries
 from scorelens.schemas import COMPARISON_COLUMNS, COMPARISON_TABLE
 from scorelens.session import fresh_path
-from scorelens.sources import archives, catalog, jdbc
+from scorelens.sources import archives, jdbc
 from scorelens.sources import delimited as D
 from scorelens.sources import parquet as PQ
 from scorelens.sources import tables
@@ -71,15 +71,13 @@ def build_and_publish(
 ) -> DataFrame:
     """Build the comparison table, quarantine rejected candidates, lay the table out and publish it.
 
-    ``root/quarantine`` receives rejected candidates with the rules they break; ``root/table`` the
-    valid rows, one folder per quarter sorted by FICO and VS4; the catalog gets the table with
-    comments and its two views.
+    ``root/quarantine`` receives rejected candidates with the rules they break; ``root/table`` a new version
+    of the valid rows, laid out by quarter, FICO and VS4. The catalog's table and its two views then change to
+    that version in one step.
     """
     valid, rejected = CT.build_comparison_rows(loans, scores, as_of)
     rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
-    PQ.write_clustered(valid, f"{root}/table")
-    published = catalog.publish_comparison_table(loans.sparkSession, f"{root}/table", database, table)
-    return PQ.required_partition(published).select(*COMPARISON_COLUMNS)
+    return deliveries.publish_comparison(valid, f"{root}/table", database, table)
 
 
 def comparison_table_build(spark: SparkSession, data_dir: str) -> DataFrame:

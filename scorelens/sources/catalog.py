@@ -1,4 +1,9 @@
-"""Publishing the comparison table and its two views in the session catalog."""
+"""Publishing the comparison table and its two views in the session catalog.
+
+The catalog's table is a pointer to one version of the data. Publishing another version moves the pointer in
+a single catalog update, and the views read the table by name, so all three change together and none is
+ever missing. Queries that began before go on reading their version.
+"""
 
 from __future__ import annotations
 
@@ -13,9 +18,9 @@ DIVERGENCE_COMMENT = "Each loan labeled Low, Medium or High Divergence by the ab
 
 
 def summary_view_sql(table: str) -> str:
-    """The quarterly summary view over the comparison table, whose empty quarters are stored as NULL."""
+    """The quarterly summary view over the comparison table."""
     return f"""
-SELECT coalesce(acquisition_quarter, '') AS acquisition_quarter,
+SELECT acquisition_quarter,
        count(*) AS loan_count,
        avg(fico_score) AS avg_fico,
        avg(vs4_trimerge) AS avg_vs4,
@@ -47,39 +52,39 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _columns(spark: SparkSession, qualified: str) -> list[tuple] | None:
+    """Name, type, comment and partitioning of the table's columns, or None without such a table."""
+    if not spark.catalog.tableExists(qualified):
+        return None
+    return [(c.name, c.dataType, c.description, c.isPartition) for c in spark.catalog.listColumns(qualified)]
+
+
 def publish_comparison_table(
-    spark: SparkSession,
-    location: str,
-    database: str = "scorelens",
-    table: str = "credit_score_comparison",
-    partition_by: str = "acquisition_quarter",
+    spark: SparkSession, location: str, database: str = "scorelens", table: str = "credit_score_comparison"
 ) -> DataFrame:
-    """Register the Parquet table at ``location`` in the catalog, replacing the old entry, with
-    table and column comments, and (re)create the ``credit_score_summary`` and ``score_divergence``
-    views. Views are dropped first, since a table cannot be dropped under a view that reads it.
+    """Point the catalog's comparison table at the Parquet files in ``location``.
+
+    The table, with its comments, and the views ``credit_score_summary`` and ``score_divergence`` are
+    created once. A table of that name with other columns is replaced.
     """
     qualified = f"{database}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for view in ("credit_score_summary", "score_divergence"):
-        spark.sql(f"DROP VIEW IF EXISTS {database}.{view}")
-    # The table is external: dropping the old entry leaves files alone.
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    columns = ", ".join(
-        f"{f.name} {f.dataType.simpleString()} COMMENT {_quote(COMPARISON_COMMENTS[f.name])}" for f in COMPARISON_TABLE
-    )
-    spark.sql(
-        f"CREATE TABLE {qualified} ({columns}) USING parquet PARTITIONED BY ({partition_by})"
-        f" COMMENT {_quote(TABLE_COMMENT)} LOCATION {_quote(location)}"
-    )
-    spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {database}.credit_score_summary COMMENT {_quote(SUMMARY_COMMENT)} AS"
-        f"{summary_view_sql(qualified)}"
-    )
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {database}.score_divergence COMMENT {_quote(DIVERGENCE_COMMENT)} AS"
-        f"{divergence_view_sql(qualified)}"
-    )
+    fields = [(f.name, f.dataType.simpleString(), COMPARISON_COMMENTS[f.name]) for f in COMPARISON_TABLE]
+    known = _columns(spark, qualified)
+    if known == [(*field, False) for field in fields]:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_quote(location)}")
+    else:
+        if known is not None:
+            spark.sql(f"DROP TABLE {qualified}")  # external: its files stay
+        columns = ", ".join(f"{name} {kind} COMMENT {_quote(comment)}" for name, kind, comment in fields)
+        comment = f"COMMENT {_quote(TABLE_COMMENT)}"
+        spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet {comment} LOCATION {_quote(location)}")
+    spark.catalog.refreshTable(qualified)
+    for view, comment, statement in (
+        ("credit_score_summary", SUMMARY_COMMENT, summary_view_sql(qualified)),
+        ("score_divergence", DIVERGENCE_COMMENT, divergence_view_sql(qualified)),
+    ):
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{view} COMMENT {_quote(comment)} AS{statement}")
     return spark.table(qualified)
 
 

@@ -17,6 +17,17 @@ def write_dataset(df: DataFrame, path: str, files: int | None = None) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_sorted(df: DataFrame, path: str, sort_by: tuple[str, ...], partitions: int | None = None) -> None:
+    """Write rows ordered by ``sort_by`` over all files, so that each file covers a narrow range of them.
+
+    Parquet's bounds then let a filter on the first columns skip most files. Values stay in the files, so
+    empty text and missing values remain apart.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in sort_by]).sortWithinPartitions(*sort_by)
+    ordered.write.mode("overwrite").parquet(path)
+
+
 def write_clustered(
     df: DataFrame,
     path: str,

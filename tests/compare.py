@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pandas as pd
+import pyarrow.parquet as pq
 
-TABLES = ["loan_snapshots", "vantage_scores", "field_glossary", "loan_lines"]
+TABLES = ["loan_snapshots", "vantage_scores", "field_glossary", "loan_lines", "loan_performance"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -65,3 +67,16 @@ def diff_summary(a: list[tuple], b: list[tuple], n: int = 5) -> str:
     only_a = [k for k in sa.index if sa.get(k, 0) != sb.get(k, 0)][:n]
     only_b = [k for k in sb.index if sa.get(k, 0) != sb.get(k, 0)][:n]
     return f"spark {len(a)} rows, duckdb {len(b)} rows\nspark only: {only_a}\nduckdb only: {only_b}"
+
+
+def bounds(table, column: str) -> list[tuple]:
+    """Smallest and largest value of a column in each of the table's Parquet files, by which filters skip files."""
+    found = []
+    for file in table.inputFiles():
+        footer = pq.read_metadata(unquote(urlparse(file).path))
+        place = footer.schema.names.index(column)
+        statistics = [footer.row_group(i).column(place).statistics for i in range(footer.num_row_groups)]
+        held = [s for s in statistics if s is not None and s.has_min_max]
+        if held:
+            found.append((min(s.min for s in held), max(s.max for s in held)))
+    return sorted(found)

@@ -16,6 +16,7 @@ from scorelens.schemas import COMPARISON_COMMENTS
 from scorelens.sources import catalog, tables
 from scorelens.sources.parquet import is_complete
 from tests import builders
+from tests.compare import bounds
 
 
 def test_publish_table_views_and_quarantine(spark, sf001, scratch):
@@ -33,8 +34,8 @@ def test_publish_table_views_and_quarantine(spark, sf001, scratch):
     direct = rounded(queries.quarterly_score_summary(spark, sf001))
     assert view.exceptAll(direct).count() == 0 and direct.exceptAll(view).count() == 0
     assert spark.table("pubtest.score_divergence").count() == table.where("score_difference IS NOT NULL").count()
-    pruned = table.where("acquisition_quarter = '2020Q1'")
-    assert all("acquisition_quarter=2020Q1" in f for f in pruned.inputFiles())
+    quarters = bounds(table, "acquisition_quarter")
+    assert quarters == sorted(quarters) and sum(low <= "2020Q1" <= high for low, high in quarters) <= 2 < len(quarters)
 
 
 def test_comparison_upsert_keeps_creation_time(spark):
