@@ -84,3 +84,34 @@ def comparison_upsert_counts(existing: DataFrame, batch: DataFrame, key: str = "
         F.count_if(F.col("_e") & F.col("_b")).alias("updated"),
         F.count_if(F.col("_b").isNull()).alias("unchanged"),
     )
+
+
+def _agreed_latest(rows: DataFrame, columns: list[str], name: str, key: str = KEY) -> DataFrame:
+    """Per loan its latest row as a struct, for loans whose latest rows agree in all ``columns``."""
+    row = F.struct(*columns)
+    deliveries = rows.groupBy(key, *ORDER).agg(F.min(row).alias("least"), F.max(row).alias("most"))
+    latest = deliveries.groupBy(key).agg(F.max(F.struct(*ORDER, "least", "most")).alias("latest"))
+    same = F.col("latest.least").eqNullSafe(F.col("latest.most"))
+    return latest.where(same).select(key, F.col("latest.least").alias(name))
+
+
+def field_changes(before: DataFrame, delivered: DataFrame, columns: list[str], key: str = KEY) -> DataFrame:
+    """How many loans' values a delivery changes, fills or empties, one row per column.
+
+    Compared are loans with rows on both sides whose latest rows agree on each side. Only loans of the
+    delivery are looked up on file.
+    """
+    known = before.join(delivered.select(key).distinct(), key, "left_semi")
+    pairs = _agreed_latest(known, columns, "old", key).join(_agreed_latest(delivered, columns, "new", key), key)
+    kinds = {
+        "changed": lambda old, new: old != new,
+        "filled": lambda old, new: old.isNull() & new.isNotNull(),
+        "emptied": lambda old, new: old.isNotNull() & new.isNull(),
+    }
+    counts = [
+        F.struct(*[F.count_if(test(F.col(f"old.{c}"), F.col(f"new.{c}"))).alias(kind) for kind, test in kinds.items()]).alias(c)
+        for c in columns
+    ]
+    totals = pairs.agg(F.count(F.lit(1)).alias("loans_compared"), *counts)
+    rows = [F.struct(F.lit(c).alias("column_name"), "loans_compared", *[f"{c}.{kind}" for kind in kinds]) for c in columns]
+    return totals.select(F.inline(F.array(*rows)))

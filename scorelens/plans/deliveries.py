@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scorelens.operators import comparison as CT
 from scorelens.operators import snapshots as SN
 from scorelens.operators.merge import KEY
-from scorelens.schemas import COMPARISON_COLUMNS, LOAN_COLUMNS, SCORE_COLUMNS
+from scorelens.schemas import COMPARISON_COLUMNS, LOAN_COLUMNS, LOAN_FIELDS, SCORE_COLUMNS
 from scorelens.session import Workspace, fresh_path, materialize, remove_folder
 from scorelens.sources import catalog
 from scorelens.sources import delimited as D
@@ -179,6 +179,12 @@ def comparison_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_version(spark, f"{root}/table")
 
 
+def delivery_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loan column, how many loans' values the delivery changes, to catch changes in fields that should never change."""
+    columns = [name for name, _ in LOAN_FIELDS if name != KEY]
+    return SN.field_changes(tables.loans(spark, data_dir), delivered_rows(spark, data_dir), columns)
+
+
 def run_file_withdrawal(
     loans: DataFrame, scores: DataFrame, delivered: DataFrame, source_file: str, root: str, database: str = "scorelens"
 ) -> DataFrame:

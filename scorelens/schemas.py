@@ -85,11 +85,22 @@ LOAN_LINES = T.StructType(
     ]
 )
 
+LOAN_PERFORMANCE = T.StructType(
+    [
+        T.StructField("loan_identifier", T.LongType()),
+        T.StructField("reporting_period", T.DateType()),
+        T.StructField("delinquency_status", T.StringType()),
+        T.StructField("zero_balance_code", T.StringType()),
+        T.StructField("delivered_at", T.TimestampType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "loan_snapshots": LOAN_SNAPSHOTS,
     "vantage_scores": VANTAGE_SCORES,
     "field_glossary": FIELD_GLOSSARY,
     "loan_lines": LOAN_LINES,
+    "loan_performance": LOAN_PERFORMANCE,
 }
 
 # The typed comparison table: identifiers, five VS4 variants, FICO, loan attributes, derived score
