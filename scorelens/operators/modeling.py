@@ -112,6 +112,10 @@ def training_counts(counts: DataFrame, score: str, label: str = LABEL, test: boo
     )
 
 
+class OneClassError(ValueError):
+    """Training rows hold one class only, so no model has a best fit."""
+
+
 def fit_score_model(
     data: DataFrame,
     score: str | list[str],
@@ -140,7 +144,7 @@ def fit_score_model(
     total = int(stats["w"] or 0)
     if not stats["pos"] or not stats["neg"]:
         small.unpersist()
-        raise ValueError(f"cannot fit a model of {score}: the data holds one class only")
+        raise OneClassError(f"cannot fit a model of {score}: the data holds one class only")
     assembler = VectorAssembler(inputCols=scores, outputCol="features", handleInvalid="skip")
     lr = LogisticRegression(
         featuresCol="features",

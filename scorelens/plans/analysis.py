@@ -159,7 +159,8 @@ def model_batch_scoring(spark: SparkSession, data_dir: str, model_dir: str | Non
 
 def _test_prediction_counts(counts: DataFrame, fitted: list[FittedScore]) -> DataFrame:
     """Test rows per (score, predicted probability, label): distinct score values are scored once."""
-    parts = []
+    none = "score string, value double, is_delinquent int, weight long"
+    parts = [counts.sparkSession.createDataFrame([], none)]
     for f in fitted:
         tc = MD.training_counts(counts, f.score, test=True)
         p = MD.predict_probability(f.model, tc)
@@ -192,6 +193,8 @@ def run_credit_score_analysis(
 ) -> DataFrame:
     """The score comparison report: ``samples, correlation, fico_auc, vs4_auc`` in one row.
 
+    Where training rows lack a class there are no models, and both AUCs are null.
+
     The cohort is reduced once to distinct rows with counts and written to the shared folder; the correlation, the
     split, both fits and both test AUCs read that table. Models go to ``output_dir/models/<score>``;
     the tables behind the charts (FICO histogram per class, FICO-VS4 pair counts, ROC points per
@@ -199,7 +202,10 @@ def run_credit_score_analysis(
     """
     spark = cohort.sparkSession
     counts = materialize(MD.split_counts(cohort, seed=seed, test_fraction=test_fraction), "split-counts")
-    fitted = fit_scores(counts)
+    try:
+        fitted = fit_scores(counts)
+    except MD.OneClassError:
+        fitted = []
     for f in fitted:
         MD.save_model(f.model, f"{output_dir}/models/{f.score}")
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from scorelens.operators import comparison as CT
 from scorelens.operators import performance as P
 from scorelens.operators import snapshots as SN
-from scorelens.plans import lookups
+from scorelens.plans import analysis, loan_history, lookups
 from scorelens.schemas import COMPARISON_COLUMNS, COMPARISON_TABLE, LOAN_PERFORMANCE
 from scorelens.sources import tables
 from tests import builders
@@ -98,3 +99,38 @@ def test_a_lookup_by_any_column_skips_files(stored, column, low, high):
     files = bounds(stored, column)
     read = sum(least <= high and most >= low for least, most in files)
     assert len(files) > 50 and read < 0.7 * len(files), (column, read, len(files))
+
+
+def test_default_models_are_fitted_on_older_loans(spark, scratch):
+    """Loans 0 to 299 train, 300 to 399 test; low FICO scores default more often."""
+    rng = np.random.default_rng(4)
+    fico = rng.integers(500, 800, 400)
+    late = rng.random(400) < 1 / (1 + np.exp((fico - 620) / 40))
+    loans = builders.loans(spark, [{"loan_identifier": i, "borrower_credit_score": int(s)} for i, s in enumerate(fico)])
+    scores = builders.scores(spark, [{"loan_identifier": i, "vs4_trimerge": int(s) + 5} for i, s in enumerate(fico)])
+    comparison, _ = CT.build_comparison_rows(loans, scores)
+    starts = [-9 + 12 * (i >= 300) for i in range(400)]  # months from January 2021
+    day = lambda n: dt.date(2021 + n // 12, n % 12 + 1, 1)
+    rows = [(i, day(n), "00", None, None) for i, n in enumerate(starts)]
+    rows += [(i, day(starts[i] + 3), "03", None, None) for i in range(400) if late[i]] + [(999, dt.date(2023, 1, 1), "00", None, None)]
+    history = spark.createDataFrame(rows, LOAN_PERFORMANCE)
+    found = {r.score: r for r in loan_history.run_default_analysis(comparison, history, scratch).collect()}
+    row = found["fico_score"]
+    assert (row.train_loans, row.train_defaults, row.test_loans, row.test_defaults) == (300, late[:300].sum(), 100, late[300:].sum())
+    slope, base = row.coefficient, row.intercept
+    chance = 1 / (1 + np.exp(-(base + slope * fico)))
+    misses = chance[:300] - late[:300]
+    assert abs(misses.sum()) < 1e-3 and abs(slope + (misses * fico[:300]).sum()) < 1  # the objective's slopes vanish
+    assert abs(row.expected_defaults - chance[300:].sum()) < 1e-6
+    wins = (fico[300:][late[300:], None] < fico[300:][~late[300:]]) + 0.5 * (fico[300:][late[300:], None] == fico[300:][~late[300:]])
+    assert abs(row.auc - wins.mean()) < 1e-12 and abs(found["vs4_trimerge"].auc - row.auc) < 1e-12
+    none = loan_history.run_default_analysis(comparison, history.where("delinquency_status = '00'"), scratch).first()
+    assert (none.train_defaults, none.coefficient, none.expected_defaults, none.auc) == (0, None, None, None)
+
+
+def test_score_comparison_without_delinquent_loans(spark, scratch):
+    rows = [(i, 700 + i, 690 + i, "00", 0) for i in range(20)]
+    names = "loan_identifier long, fico_score int, vs4_trimerge int, delinquency_status string, is_delinquent int"
+    cohort = spark.createDataFrame(rows, names)
+    row = analysis.run_credit_score_analysis(cohort, scratch).first()
+    assert (row.samples, row.fico_auc, row.vs4_auc) == (20, None, None) and abs(row.correlation - 1) < 1e-9
