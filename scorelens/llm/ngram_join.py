@@ -4,9 +4,8 @@ Documents and n-grams form an incidence matrix, which is multiplied with its tra
 n-grams. A first product tells, for each document, how many of its n-grams any other text has; where
 that is below the bound that its size sets, no partner can exist and the document is discarded. What
 remains is linked to a few representatives each, by exact overlap. The same product, taken between the
-groups found so far, then leaves only documents that may still link two groups. It is repeated, since
-the fewer n-grams a document shares, the smaller a partner has to be. Documents left are compared with
-representatives of other groups, which merges most groups of one family. Only then are the pairs of what is
+groups found so far, then leaves only documents that may still link two groups. They are compared with
+representatives of other groups, which merges many groups of one family. Only then are the pairs of what is
 left enumerated over their rarest n-grams. Links are found without writing out all pairs of a large group.
 
 N-grams are compared by 64-bit hashes. Equal texts are reduced to one before any product.
@@ -32,10 +31,6 @@ BLOCK_ENTRIES = 1 << 22
 MIN_BLOCKS = 32
 # Representatives that a document is compared with, one for each smallest hash of its n-grams.
 SIGNATURES = 6
-# Products between groups, each with the bounds that the one before it gave.
-GROUP_PRODUCTS = 3
-# Rounds at most in which groups are merged through representatives of other groups.
-MERGE_ROUNDS = 2
 # Cells of the filter that keeps most discarded documents' text from being read again.
 FILTER_CELLS = 1 << 20
 
@@ -381,18 +376,12 @@ def _regrouped(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 def _open_sets(sets: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents that may still link two components, and the links that merged components on the way."""
-    grouped = _regrouped(sets, links)
-    for _ in range(GROUP_PRODUCTS):
-        grouped = _still_open(grouped)
-    merged = links.limit(0)
-    for _ in range(MERGE_ROUNDS):
-        found = materialize(_similar(_crossing_pairs(grouped), grouped), "ngram-links")
-        if found.isEmpty():
-            break
-        merged = merged.unionByName(found)
-        known = grouped.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
-        grouped = _still_open(_regrouped(grouped, found.unionByName(known)))
-    return grouped, merged
+    grouped = _still_open(_regrouped(sets, links))
+    merged = materialize(_similar(_crossing_pairs(grouped), grouped), "ngram-links")
+    if merged.isEmpty():
+        return grouped, merged
+    known = grouped.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
+    return _still_open(_regrouped(grouped, merged.unionByName(known))), merged
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
