@@ -8,6 +8,7 @@ back, and a match begins inside a run only where the one before it ended.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -20,6 +21,7 @@ CONTEXT = 40
 MIN_SCORE = 0.5
 
 _LOCAL = "[A-Za-z0-9._%+-]"
+_CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])"
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,8 @@ class Kind:
 KINDS = (
     Kind("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", 0.9, "mail|contact"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", 0.6, "ip|address|host|server"),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", None, 0.8, "card|visa|credit|pay"),
+    # Whole runs of digits only, so that other numbers need no checksum.
+    Kind("card", _CARD, None, 0.8, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", 0.7, "phone|call|tel|mobile"),
     Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", None, 0.8, "iban|account|bank"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", 0.3, "ssn|social|security"),
@@ -75,8 +78,7 @@ def _confirmed(kind: str, found: Column) -> Column:
         part = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
         return found.rlike(rf"^{part}\.{part}\.{part}\.{part}$")
     if kind == "card":
-        size = F.length(_digits(found))
-        return F.when(size.between(13, 19), passes_luhn(_digits(found))).otherwise(False)
+        return passes_luhn(_digits(found))
     if kind == "phone":
         return F.length(_digits(found)).between(9, 15)
     if kind == "iban":
@@ -84,22 +86,62 @@ def _confirmed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` reads it for each element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(values: Column) -> Column:
+    """An array cut into about as many blocks as each block has elements.
+
+    Each step of an aggregation copies what it has gathered. Gathering per block keeps the results of a text
+    with very many matches from being copied whole for each of them.
+    """
+
+    def cut(whole: Column) -> Column:
+        width = F.greatest(F.lit(64), F.ceil(F.sqrt(F.size(whole))).cast("int"))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), width)
+        return _let(width, lambda w: F.transform(starts, lambda start: F.slice(whole, start, w)))
+
+    return _let(values, cut)
+
+
+def _starts(sizes: Column) -> Column:
+    """Where each of the pieces of the given sizes begins, if they follow each other from 0."""
+    add = lambda places, size: F.concat(places, F.array(F.element_at(places, -1) + size))
+    total = lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b)
+
+    def within(blocks: Column) -> Column:
+        begins = F.aggregate(blocks, F.array(F.lit(0)), lambda places, block: add(places, total(block)))
+        places = lambda begins: lambda block, i: F.aggregate(
+            block, F.array(begins[i]), add, lambda found: F.slice(found, F.lit(1), F.size(block))
+        )
+        return _let(begins, lambda begins: F.flatten(F.transform(blocks, places(begins))))
+
+    return _let(_blocks(sizes), within)
+
+
+def _matches(pieces: Column) -> Column:
+    """Every second piece as (found, start, before): the match, its place and the last characters before it."""
+
+    def described(starts: Column) -> Callable[[Column, Column], Column]:
+        return lambda piece, i: F.when(
+            i % 2 == 1,
+            F.struct(
+                piece.alias("found"),
+                starts[i].alias("start"),
+                F.right(F.get(pieces, i - 1), F.lit(CONTEXT)).alias("before"),
+            ),
+        )
+
+    found = _let(_starts(F.transform(pieces, F.char_length)), lambda starts: F.transform(pieces, described(starts)))
+    return F.filter(found, lambda m: m.isNotNull())
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind as an array of (kind, start, end, score), in order of start."""
     pieces = F.split(F.regexp_replace(text, kind.pattern, f"{_MARK}$0{_MARK}"), _MARK)
-    empty = F.expr("cast(array() as array<struct<found:string,start:int,before:string>>)")
-    begin = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), empty.alias("all"))
-
-    def step(state: Column, piece: Column) -> Column:
-        match = F.struct(piece.alias("found"), state["at"].alias("start"), state["before"].alias("before"))
-        return F.struct(
-            (state["at"] + F.char_length(piece)).alias("at"),
-            (~state["inside"]).alias("inside"),
-            F.right(piece, F.lit(CONTEXT)).alias("before"),
-            F.when(state["inside"], F.concat(state["all"], F.array(match))).otherwise(state["all"]).alias("all"),
-        )
-
-    matches = F.aggregate(pieces, begin, step, lambda state: state["all"])
+    matches = _let(pieces, _matches)
     nearby = lambda m: F.when(m["before"].rlike(f"(?i){kind.context}"), 0.3).otherwise(0.0)
     scored = F.transform(
         F.filter(matches, lambda m: _confirmed(kind.name, m["found"])),
@@ -141,16 +183,26 @@ def redact(docs: DataFrame) -> DataFrame:
     ordered = F.array_sort(
         F.transform(F.col(spans), lambda s: F.struct(s["start"], s["end"], s["kind"]))
     )
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    state_of = lambda at, done: F.struct(at.alias("at"), done.alias("done"))
 
-    def step(state: Column, span: Column) -> Column:
-        start = F.greatest(span["start"], state["at"])
-        between = F.substring(F.col("text"), state["at"] + 1, start - state["at"])
-        longer = F.struct(
-            span["end"].alias("at"), F.concat(state["done"], between, F.lit("["), F.upper(span["kind"]), F.lit("]")).alias("done")
-        )
-        return F.when(span["end"] > state["at"], longer).otherwise(state)
+    def add_block(state: Column, block: Column) -> Column:
+        """Replace the spans of one block within the part of the text that they reach into."""
+        begin = state["at"]
+        end = F.greatest(begin, F.array_max(F.transform(block, lambda s: s["end"])))
+
+        def replace(part: Column) -> Column:
+            def step(inner: Column, span: Column) -> Column:
+                between = F.substring(part, inner["at"] - begin + 1, F.greatest(span["start"] - inner["at"], F.lit(0)))
+                name = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+                longer = state_of(span["end"], F.concat(inner["done"], between, name))
+                return F.when(span["end"] > inner["at"], longer).otherwise(inner)
+
+            return F.aggregate(block, state_of(begin, F.lit("")), step)
+
+        part = F.substring(F.col("text"), begin + 1, end - begin)
+        return _let(_let(part, replace), lambda r: state_of(r["at"], F.concat(state["done"], F.array(r["done"]))))
 
-    rest = lambda s: F.concat(s["done"], F.substring(F.col("text"), s["at"] + 1, F.length("text")))
-    clean = F.when(F.size(spans) > 0, F.aggregate(ordered, begin, step, rest)).otherwise(F.col("text"))
+    rest = lambda s: F.concat(F.array_join(s["done"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text")))
+    begin = state_of(F.lit(0), F.expr("cast(array() as array<string>)"))
+    clean = F.when(F.size(spans) > 0, F.aggregate(_blocks(ordered), begin, add_block, rest)).otherwise(F.col("text"))
     return with_spans(docs, spans).withColumn("text", clean).drop(spans)

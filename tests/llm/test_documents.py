@@ -168,6 +168,16 @@ def test_personal_data_equals_plain_patterns(spark):
     assert clean[0].text.startswith("mail [EMAIL]") and "4111" not in clean[0].text and clean[4].text is None
 
 
+def test_personal_data_in_long_texts(spark):
+    """Tens of thousands of matches in one text; all addresses and numbers are made up for the test."""
+    mails = "".join(f"é{i} ab{i}@cd.org, " for i in range(20_000))
+    rows = spark.createDataFrame([(0, mails), (1, "123 45 6789, " * 40_000)], "doc_id long, text string")
+    found = _by_id(pii.with_spans(rows).select("doc_id", F.transform("pii_spans", lambda s: s["start"]).alias("starts")))
+    assert found[0].starts == [m.start() for m in re.finditer(PATTERNS["email"], mails)] and not found[1].starts
+    clean = _by_id(pii.redact(rows))
+    assert clean[0].text == "".join(f"é{i} [EMAIL], " for i in range(20_000)) and clean[1].text == "123 45 6789, " * 40_000
+
+
 def test_quality_counts_and_verdicts(spark, docs):
     text = "a b c\n\nx y z\na b c\n # \n #  \n \n"
     odd = spark.createDataFrame([(99, text, "en", "s", 1.0)], SCHEMA)
