@@ -21,10 +21,10 @@ from scorelens.llm.linear import Ftrl, probabilities, temperature
 UNDETERMINED = "und"
 N_FEATURES = 1 << 15
 MAX_N = 3
-# Labelled documents per language that the model is trained on, about.
+# Different labelled texts that the model is trained on, about: per language, and in all. Every language is
+# learnt; with more than 20 of them, each gets an equal part of the whole.
 SAMPLE_PER_LANGUAGE = 1200
-# Languages with the most labelled documents are learnt, at most this many.
-MAX_LANGUAGES = 200
+SAMPLE = 24_000
 # Characters handled at once; the n-grams of a longer text are summed over pieces.
 PIECE = 1 << 19
 
@@ -92,21 +92,25 @@ def _document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
 def train(labelled: DataFrame) -> LanguageModel | None:
     """Learn from ``text`` and ``lang`` of the given rows; None if no row has both and a letter in it.
 
-    The sample takes rows by a hash of their text, so it does not depend on the order of the rows.
+    The sample takes texts by their hash, so it does not depend on the order of the rows, and a text that
+    many rows repeat is learnt once per language.
     """
     labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
         F.col("text").isNotNull() & F.col("lang").isNotNull()
     )
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    texts = F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts")
+    sizes = labelled.groupBy("lang").agg(texts).collect()  # one row per language
     if not sizes:
         return None
     languages = sorted(row["lang"] for row in sizes)
     frequencies, n_docs = _document_frequencies(labelled)
     idf = np.log((1 + n_docs) / (1 + frequencies)) + 1
 
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], SAMPLE_PER_LANGUAGE / r["count"])])
+    wanted = min(SAMPLE_PER_LANGUAGE, SAMPLE / len(languages))
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], wanted / r["texts"])])
     place = (F.xxhash64("text") / F.lit(2.0**64)) + 0.5
-    sample = labelled.where(place < share[F.col("lang")])
+    sample = labelled.withColumn("place", place).where(F.col("place") < share[F.col("lang")])
+    sample = sample.dropDuplicates(["lang", "place"]).select("text", "lang")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.portions(batches, 0):
