@@ -2,8 +2,10 @@
 
 Each text is described by a vector of transformed statistics. For every language and source, the
 minimum-covariance-determinant estimate finds the centre and spread of the tightest ``CORE_SHARE`` of
-the documents, and a document far from its group's centre by Mahalanobis distance is rejected. The
-estimate's concentration steps are aggregations over all documents, so no group is gathered anywhere.
+the documents. It is then made anew from all documents within reach of that core and blended with the
+estimate of all groups together, the more so the smaller the group is. A document far from its group's
+centre by Mahalanobis distance is rejected. The estimate's concentration steps are aggregations over all
+documents, so no group is gathered anywhere.
 """
 
 from __future__ import annotations
@@ -23,10 +25,16 @@ MAX_REPEATED_SHARE = 0.5
 # that core to the whole's: for five normal statistics, 0.51 / P(chi-square with 7 degrees of freedom < 4.425).
 CORE_SHARE = 0.51
 CORE_SCALE = 1.887
-# Steps end once no determinant's logarithm falls by this much.
+# Squared distance from the core within which documents count for the final estimate, and the factor from
+# their covariance to the whole's: the chi-square value with five degrees of freedom that one normal document
+# in 40 exceeds, and 0.975 / P(chi-square with 7 degrees of freedom < 12.833).
+REACH = 12.833
+REACH_SCALE = 1.0555
+# Steps end once no determinant's logarithm falls this far below the lowest so far.
 SETTLED = 0.01
-# Groups with fewer usable documents share the estimate of all documents.
-MIN_GROUP = 200
+# The estimate of all documents counts in each group's own like this many more documents.
+COMMON_WEIGHT = 50
+EVERYTHING = "everything"
 # Squared distance beyond which a document is an outlier: the chi-square value with five degrees of freedom
 # that one normal document in 10,000 exceeds.
 MAX_DISTANCE = 25.74
@@ -117,8 +125,9 @@ _PAIRS = [(i, j) for i in range(_DIMS) for j in range(i, _DIMS)]
 
 
 def _moments(rows: DataFrame) -> DataFrame:
-    """Mean and upper triangle of the covariance of the vectors, per group and start."""
+    """Number, mean and upper triangle of the covariance of the vectors, per group and start."""
     return rows.groupBy("family", "start").agg(
+        F.count(F.lit(1)).alias("members"),
         F.array(*[F.avg(F.col("x")[i]) for i in range(_DIMS)]).alias("centre"),
         F.array(*[F.covar_pop(F.col("x")[i], F.col("x")[j]) for i, j in _PAIRS]).alias("spread"),
     )
@@ -139,11 +148,11 @@ def _starts(core: DataFrame) -> DataFrame:
     )
     flat = medians.withColumn("spread", F.array(*[F.lit(0.0) for _ in _PAIRS]))
     named = [frame.select("family", F.lit(n).alias("start"), "centre", "spread") for n, frame in [(1, scaled), (2, flat)]]
-    return _moments(core.withColumn("start", F.lit(0))).unionByName(named[0]).unionByName(named[1])
+    return _moments(core.withColumn("start", F.lit(0))).drop("members").unionByName(named[0]).unionByName(named[1])
 
 
-def _inverted(moments: DataFrame) -> DataFrame:
-    """Per group and start: centre, the inverse of its rescaled covariance with each statistic's floor
+def _inverted(moments: DataFrame, scale: float) -> DataFrame:
+    """Per group and start: centre, the inverse of its covariance times ``scale`` with each statistic's floor
     added, and ``volume``, the logarithm of that covariance's determinant."""
     floor = np.diag(np.square(list(VECTOR.values())))
     upper = np.triu_indices(_DIMS)
@@ -154,12 +163,12 @@ def _inverted(moments: DataFrame) -> DataFrame:
             for packed in frame["spread"]:
                 spread = np.zeros((_DIMS, _DIMS))
                 spread[upper] = packed
-                spread = CORE_SCALE * (spread + np.triu(spread, 1).T) + floor
+                spread = scale * (spread + np.triu(spread, 1).T) + floor
                 inverses.append(np.linalg.inv(spread).ravel().tolist())
                 volumes.append(float(np.linalg.slogdet(spread)[1]))
-            yield frame[["family", "start", "centre"]].assign(inverse=inverses, volume=volumes)
+            yield frame[["family", "start", "centre", "lowest"]].assign(inverse=inverses, volume=volumes)
 
-    schema = "family string, start int, centre array<double>, inverse array<double>, volume double"
+    schema = "family string, start int, centre array<double>, lowest double, inverse array<double>, volume double"
     return materialize(moments.mapInPandas(invert, schema), "quality-estimate")
 
 
@@ -168,48 +177,75 @@ def _with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     away = [F.col("x")[i] - F.col("centre")[i] for i in range(_DIMS)]
     terms = [away[i] * away[j] * F.col("inverse")[i * _DIMS + j] for i in range(_DIMS) for j in range(_DIMS)]
     joined = rows.join(estimate, "family", "left")
-    return joined.withColumn("distance", sum(terms[1:], terms[0])).drop("centre", "inverse")
+    return joined.withColumn("distance", sum(terms[1:], terms[0])).drop("centre", "inverse", "lowest", "volume")
 
 
 def _tightest(core: DataFrame) -> DataFrame:
-    """Per group: centre and inverse of the smallest estimate that the concentration steps settle on."""
-    estimate, steps = _inverted(_starts(core)), 0
+    """Per group: centre and inverse of the smallest estimate that the concentration steps settle on.
+
+    ``lowest`` holds the smallest volume of each start's steps so far. A step that brings no start below
+    its own is the last, so the steps end although their cuts are approximate.
+    """
+    endless = F.lit(float("inf"))
+    # The starts' own volumes are not comparable with those of a core.
+    estimate = _inverted(_starts(core).withColumn("lowest", endless), CORE_SCALE).withColumn("volume", endless)
     while True:
         cuts = _with_distance(core, estimate).groupBy("family", "start").agg(
             F.percentile_approx("distance", CORE_SHARE, 1000).alias("cut")
         )
-        bounded = materialize(estimate.drop("volume").join(cuts, ["family", "start"]), "quality-cuts")
-        after = _inverted(_moments(_with_distance(core, bounded).where(F.col("distance") <= F.col("cut"))))
-        before = estimate.select("family", "start", F.col("volume").alias("earlier"))
-        shrunk = after.join(before, ["family", "start"]).agg(F.max(F.col("earlier") - F.col("volume"))).first()[0]
-        estimate, steps = after, steps + 1
-        # The first step leaves the starts, whose determinants are not comparable with those of a core.
-        if shrunk is None or (steps > 1 and shrunk < SETTLED):
+        bounded = materialize(estimate.drop("volume", "lowest").join(cuts, ["family", "start"]), "quality-cuts")
+        inside = _moments(_with_distance(core, bounded).where(F.col("distance") <= F.col("cut")))
+        before = estimate.select("family", "start", F.least("lowest", "volume").alias("lowest"))
+        estimate = _inverted(inside.join(before, ["family", "start"]), CORE_SCALE)
+        shrunk = estimate.agg(F.max(F.col("lowest") - F.col("volume"))).first()[0]
+        if shrunk is None or shrunk < SETTLED:
             break
     best = estimate.groupBy("family").agg(F.min_by(F.struct("centre", "inverse"), F.struct("volume", "start")).alias("best"))
     return materialize(best.select("family", "best.*"), "quality-estimate")
 
 
+def _blended(own: DataFrame) -> DataFrame:
+    """Centre and inverse per group, as if ``COMMON_WEIGHT`` documents of the common estimate belonged to it."""
+    common = own.where(F.col("family") == EVERYTHING).first()
+    if common is None:  # no group has an estimate
+        return _inverted(own.withColumn("lowest", F.lit(0.0)), REACH_SCALE).select("family", "centre", "inverse")
+    share = F.col("members") / (F.col("members") + COMMON_WEIGHT)
+    away = [F.col("centre")[i] - common["centre"][i] for i in range(_DIMS)]
+    mixed = own.select(
+        "family",
+        "start",
+        F.lit(0.0).alias("lowest"),
+        F.array(*[common["centre"][i] + share * away[i] for i in range(_DIMS)]).alias("centre"),
+        F.array(
+            *[
+                share * F.col("spread")[n] + (1 - share) * common["spread"][n] + share * (1 - share) * away[i] * away[j]
+                for n, (i, j) in enumerate(_PAIRS)
+            ]
+        ).alias("spread"),
+    )
+    return _inverted(mixed, REACH_SCALE).select("family", "centre", "inverse")
+
+
 def robust_outliers(stats: DataFrame) -> DataFrame:
     """Add ``distance`` and ``outlier`` to rows of :func:`text_statistics`.
 
     Concentration steps keep the documents nearest to the centre and estimate again, from several starts,
     until no estimate shrinks any more; the one with the smallest determinant counts. Junk is thus found
     as long as it makes up less than half of a group. Documents below ``MIN_WORDS`` words are too short to
-    describe and stay out of the estimates. Groups too small for an estimate of their own are estimated
-    together. An empty table gives an empty table.
+    describe and stay out of the estimates; in a group of such documents alone the distance is null. A small
+    group's estimate leans on that of all documents. An empty table gives an empty table.
     """
-    usable = F.col("n_words") >= MIN_WORDS
     vectors = stats.withColumn("x", F.array(*_vector().values())).withColumn(
         "family", F.to_json(F.struct("lang", "source"))
     )
-    large = vectors.where(usable).groupBy("family").count().where(F.col("count") >= MIN_GROUP)
-    grouped = vectors.join(large, "family", "left").withColumn(
-        "family", F.when(F.col("count").isNotNull(), F.col("family")).otherwise("small groups")
+    vectors = materialize(vectors, "quality-vectors")
+    core = vectors.where(F.col("n_words") >= MIN_WORDS).select(
+        "x", F.explode(F.array("family", F.lit(EVERYTHING))).alias("family")
     )
-    grouped = materialize(grouped.drop("count"), "quality-vectors")
+    near = _with_distance(core, _tightest(core)).where(F.col("distance") <= REACH)
+    own = materialize(_moments(near.withColumn("start", F.lit(0))), "quality-reweighted")
     return (
-        _with_distance(grouped, _tightest(grouped.where(usable)))
+        _with_distance(vectors, _blended(own))
         .withColumn("outlier", F.coalesce(F.col("distance") > MAX_DISTANCE, F.lit(False)))
         .drop("x", "family")
     )
