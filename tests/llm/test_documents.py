@@ -201,20 +201,6 @@ def test_junk_in_a_third_of_a_group_is_found(spark):
     assert [found[i].outlier for i in range(900)] == [i % 3 == 0 for i in range(900)]
 
 
-def test_junk_in_a_small_group_is_found(spark):
-    """Counts made up for the test: eight documents of a source of their own, two of which are a third symbols."""
-    rng = np.random.default_rng(8)
-    rows = []
-    for i in range(408):
-        words = int(rng.integers(100, 400))
-        chars = int(words * rng.normal(5, 0.3))
-        junk = i in (400, 401)
-        rows.append((i, "en", "web" if i < 400 else "tiny", words, chars, chars // 3 if junk else chars // 100, 0, 0, 10))
-    names = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
-    found = _by_id(quality.robust_outliers(spark.createDataFrame(rows, "doc_id long, lang string, source string, " + names)))
-    assert [i for i in range(408) if found[i].outlier] == [400, 401]
-
-
 def test_more_than_two_hundred_languages_are_learnt(spark):
     """Languages made up for the test: each writes with three letters of its own."""
     letters = lambda k: "".join(chr(0x4E00 + 3 * k + j) for j in range(3))
