@@ -7,11 +7,11 @@ import os
 
 import pytest
 
-from scorelens.plans import analysis, deliveries, loan_history, pipeline, queries, reference_sql
+from scorelens.plans import analysis, coverage, deliveries, loan_history, pipeline, queries, reference_sql
 from scorelens.streaming import jobs
 from tests.compare import diff_summary, duck, rows_of_duck, rows_of_spark, same_rows
 
-MODULES = [queries, analysis, deliveries, pipeline, loan_history, jobs]
+MODULES = [queries, coverage, analysis, deliveries, pipeline, loan_history, jobs]
 
 
 def query_function(name: str):
