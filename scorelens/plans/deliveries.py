@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scorelens.operators import comparison as CT
@@ -50,20 +50,22 @@ class IngestReport:
 def run_delivery_ingest(parsed: DataFrame, output_dir: str) -> IngestReport:
     """Write valid typed rows to ``output_dir/rows`` and rejected lines to ``output_dir/quarantine``.
 
-    Line counts are observed while writing, so the lines are parsed in one pass per output.
+    The rows' own write counts the lines that pass through it, so the report costs no pass of its own and
+    nothing is kept on the executors between the two writes.
     """
-    parsed = parsed.persist()
-    rows = D.typed_rows(parsed, ["source_file", "delivered_at", "line_number"])
+    counts = Observation("delivered lines")
+    watched = parsed.observe(
+        counts,
+        F.count(F.lit(1)).alias("read"),
+        *[
+            F.count_if(F.col("status") == status).alias(name)
+            for name, status in (("header", D.HEADER), ("valid", D.VALID), ("quarantined", D.REJECTED))
+        ],
+    )
+    rows = D.typed_rows(watched, ["source_file", "delivered_at", "line_number"])
     rows.write.mode("overwrite").parquet(f"{output_dir}/rows")
     D.rejected_lines(parsed, LINE_KEYS).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
-    c = parsed.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(F.col("status") == D.HEADER).alias("header"),
-        F.count_if(F.col("status") == D.VALID).alias("valid"),
-        F.count_if(F.col("status") == D.REJECTED).alias("quarantined"),
-    ).first()
-    parsed.unpersist()
-    return IngestReport(c["read"], c["header"], c["valid"], c["quarantined"])
+    return IngestReport(**counts.get)
 
 
 def loan_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,3 +50,15 @@ def test_decimals_must_fit_their_type(spark):
     texts = spark.createDataFrame([("5.500",), ("5.5000",), ("5.5009",), (".5",), (".",), ("7.",)], "x string")
     fits = [r[0] for r in texts.select(F.col("x").rlike(D.DECIMAL.format(scale=3))).collect()]
     assert fits == [True, True, False, True, False, True]
+
+
+def test_ingest_report_counts_every_line(spark, sf0001, scratch):
+    """The counts taken while writing equal those of the lines and of both written tables."""
+    lines = deliveries.parsed_lines(spark, sf0001)
+    report = deliveries.run_delivery_ingest(lines, scratch)
+    expected = {row["status"]: row["count"] for row in lines.groupBy("status").count().collect()}
+    assert report.read == sum(expected.values()) and report.header == expected.get("header", 0)
+    assert report.valid == spark.read.parquet(f"{scratch}/rows").count() == expected["valid"]
+    assert report.quarantined == spark.read.parquet(f"{scratch}/quarantine").count() > 0
+    none = deliveries.run_delivery_ingest(lines.limit(0), f"{scratch}/none")
+    assert none == deliveries.IngestReport(0, 0, 0, 0)
