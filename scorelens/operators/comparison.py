@@ -9,6 +9,8 @@ names of the rules they break rather than failing the load.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -194,6 +196,24 @@ def build_comparison_rows(
     return valid, rejected
 
 
+def _keeps_rules(of_scores: bool) -> Column:
+    """Whether a row breaks none of the rules on the score file's columns, or on the loan's."""
+    rules = range_rule_exprs() + contract_rule_exprs()
+    broken = [F.coalesce(c, F.lit(False)) for _, col, c in rules if (col in SCORE_SIDE_COLUMNS) == of_scores]
+    return ~reduce(or_, broken)
+
+
+def comparable_loans(loans: DataFrame) -> DataFrame:
+    """Key and ``fico_score`` of the loans that a single valid score row puts into the comparison table."""
+    single = _one_per_key(loans, LOAN_SIDE, "l").where("l_rows = 1").select(KEY, "l.*")
+    return single.where(_keeps_rules(of_scores=False)).select(KEY, F.col("borrower_credit_score").alias("fico_score"))
+
+
+def comparable_scores(scores: DataFrame) -> DataFrame:
+    """The score rows that break no rule by themselves."""
+    return scores.where(_keeps_rules(of_scores=True))
+
+
 def score_divergence(table: DataFrame) -> DataFrame:
     """Comparison rows with a non-null difference, labeled Low, Medium or High Divergence."""
     return table.where(F.col("score_difference").isNotNull()).select(

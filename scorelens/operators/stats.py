@@ -204,32 +204,41 @@ def quarterly_correlation(table: DataFrame, key: str = "acquisition_quarter") ->
     return table.groupBy(key).agg(safe_corr("fico_score", "vs4_trimerge").alias("fico_vs4_correlation"))
 
 
-def quarterly_score_summary(table: DataFrame, key: str = "acquisition_quarter") -> DataFrame:
-    """The quarterly summary view: counts, means, spread, quartiles and correlation, by quarter."""
-    q = F.percentile(F.col("score_difference"), F.array(*[F.lit(p) for p in QUARTILES]))
-    g = table.groupBy(key).agg(
-        F.count(F.lit(1)).alias("loan_count"),
-        F.avg("fico_score").alias("avg_fico"),
-        F.avg("vs4_trimerge").alias("avg_vs4"),
-        F.avg("score_difference").alias("avg_score_diff"),
-        F.stddev_samp("score_difference").alias("stddev_score_diff"),
-        q.alias("q"),
-        safe_corr("fico_score", "vs4_trimerge").alias("fico_vs4_correlation"),
+def score_pair_counts(table: DataFrame, key: str = "acquisition_quarter") -> DataFrame:
+    """Loans of each group at each pair of FICO and VS4, nulls included; bounded by the score domain."""
+    return table.groupBy(key, "fico_score", "vs4_trimerge").agg(F.count(F.lit(1)).alias(W))
+
+
+def summary_of_counts(counts: DataFrame, key: str = "acquisition_quarter") -> DataFrame:
+    """The quarterly summary from ``score_pair_counts``: exact sums, so equal counts give equal figures."""
+    diff = F.col("vs4_trimerge") - F.col("fico_score")
+    g = counts.groupBy(key).agg(
+        F.sum(W).cast("bigint").alias("loan_count"),
+        *moment_aggs("f", "fico_score", W),
+        *moment_aggs("v", "vs4_trimerge", W),
+        *moment_aggs("d", diff, W),
+        *comoment_aggs("c", "fico_score", "vs4_trimerge", W),
+        F.percentile(diff, F.array(*[F.lit(p) for p in QUARTILES]), F.col(W)).alias("q"),
     )
     return g.select(
         key,
         "loan_count",
-        "avg_fico",
-        "avg_vs4",
-        "avg_score_diff",
-        "stddev_score_diff",
+        moment_mean("f").alias("avg_fico"),
+        moment_mean("v").alias("avg_vs4"),
+        moment_mean("d").alias("avg_score_diff"),
+        moment_stddev("d").alias("stddev_score_diff"),
         F.col("q")[0].alias("p25_score_diff"),
         F.col("q")[1].alias("median_score_diff"),
         F.col("q")[2].alias("p75_score_diff"),
-        "fico_vs4_correlation",
+        comoment_corr("c").alias("fico_vs4_correlation"),
     ).orderBy(F.col(key).asc_nulls_last())
 
 
+def quarterly_score_summary(table: DataFrame, key: str = "acquisition_quarter") -> DataFrame:
+    """The quarterly summary view: counts, means, spread, quartiles and correlation, by quarter."""
+    return summary_of_counts(score_pair_counts(table, key), key)
+
+
 def divergence_by_quarter(table: DataFrame) -> DataFrame:
     d = table.where(F.col("score_difference").isNotNull())
     return d.groupBy("acquisition_quarter", divergence_category("score_difference").alias("divergence_category")).agg(

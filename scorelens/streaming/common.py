@@ -66,6 +66,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` completely."""
+    return _exists(spark, path) and is_complete(spark, path)
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={version:012d}"
 

@@ -126,6 +126,25 @@ def delinquency_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(common.version_path(f"{out}/counts", v))
 
 
+def _score_changes(scores: DataFrame) -> DataFrame:
+    """Loans that arriving score rows add to the comparison (``change`` 1) or withdraw from it (-1).
+
+    A loan's first score row adds it; more rows in a later batch withdraw it for good, since none of them
+    can be chosen. The state holds each loan's row count, oldest row and sum of arrival times. A loan had
+    one row before this batch if the ages of all its rows add up to the age of the oldest: the others are
+    new. Batches are told apart by their start, so the clock must not be set back between them.
+    """
+    now = F.unix_millis(F.current_timestamp()).cast("decimal(20,0)")  # the same throughout a batch, replays included
+    row = ["acquisition_quarter", "vs4_trimerge"]
+    arrived = scores.where(F.col(M.KEY).isNotNull()).select(M.KEY, *row, now.alias("arrived"))
+    loans = arrived.groupBy(M.KEY).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("arrived").alias("times"), F.min(F.struct("arrived", *row)).alias("oldest")
+    )
+    age, ages = now - F.col("oldest.arrived"), F.col("rows") * now - F.col("times")
+    change = F.when(F.col("rows") == 1, 1).when((age > 0) & (ages == age), -1)
+    return loans.select(M.KEY, *[f"oldest.{c}" for c in row], change.alias("change")).where("change is not null")
+
+
 def run_summary_stream(
     spark: SparkSession,
     source: str,
@@ -136,28 +155,31 @@ def run_summary_stream(
 ) -> None:
     """Keep the quarterly score summary current as score rows arrive against the loan table.
 
-    A loan is rejected by the primary-key rule as soon as a second score row for it arrives, so the
-    summary is not a running sum: each batch appends its score rows to ``output/scores`` and writes
-    the complete summary over all scores seen so far as a new version under ``output/summary``.
+    ``output/counts`` holds the number of loans per quarter and pair of scores, a table of bounded size. A
+    batch adds and withdraws only the loans whose score rows it brings, and writes new versions of the
+    counts and of the summary under ``output/summary``; earlier score rows are not read again. The loans
+    that can be compared are stored under ``output/loans`` at the first start and stay as they are then.
     """
+    if not common.is_written(spark, f"{output}/loans"):
+        CT.comparable_loans(loans).write.mode("overwrite").parquet(f"{output}/loans")
+    comparable = spark.read.parquet(f"{output}/loans")
     scores = common.file_stream(spark, source, VANTAGE_SCORES, glob, files_per_batch)
+    pair = ["acquisition_quarter", "fico_score", "vs4_trimerge"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        common.write_batch(batch, f"{output}/scores", batch_id)
-        valid, _ = CT.build_comparison_rows(loans, _upto(spark, f"{output}/scores", batch_id))
-        S.quarterly_score_summary(valid).write.mode("overwrite").parquet(
-            common.version_path(f"{output}/summary", batch_id)
-        )
-
-    common.run_available(scores.writeStream.foreachBatch(sink), f"{output}/_checkpoint")
-
-
-def _upto(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """Score rows of batches 0 to ``batch_id``: a replayed batch ignores folders of later attempts."""
-    seen = spark.read.schema(T.StructType([*VANTAGE_SCORES.fields, T.StructField("batch", T.LongType())])).option("basePath", root).parquet(
-        f"{root}/batch=*"
-    )
-    return seen.where(F.col("batch") <= batch_id).select(*VANTAGE_SCORES.names)
+        changed = CT.comparable_scores(batch).join(comparable, M.KEY)
+        counts = changed.groupBy(*pair).agg(F.sum("change").alias(S.W))
+        before = common.latest_version(spark, f"{output}/counts", below=batch_id)
+        if before is not None:
+            counts = counts.unionByName(spark.read.parquet(common.version_path(f"{output}/counts", before)))
+            counts = counts.groupBy(*pair).agg(F.sum(S.W).alias(S.W))
+        current = common.version_path(f"{output}/counts", batch_id)
+        counts.where(F.col(S.W) != 0).write.mode("overwrite").parquet(current)
+        summary = S.summary_of_counts(spark.read.parquet(current))
+        summary.write.mode("overwrite").parquet(common.version_path(f"{output}/summary", batch_id))
+
+    changes = _score_changes(scores).writeStream.outputMode("update")
+    common.run_available(changes.foreachBatch(sink), f"{output}/_checkpoint")
 
 
 def quarterly_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:

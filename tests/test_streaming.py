@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import shutil
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from scorelens.operators import comparison, stats
 from scorelens.plans import deliveries, pipeline, queries
 from scorelens.schemas import LOAN_LINES
 from scorelens.sources import tables
 from scorelens.streaming import common, jobs
+from tests import builders
 
 
 def _stage_lines(spark, data_dir, folder):
@@ -91,3 +94,47 @@ def test_score_stream_resumes_over_several_batches(spark, sf0001, scratch):
     assert newest == len(files) - 1
     got = spark.read.parquet(common.version_path(f"{out}/summary", newest))
     assert got.exceptAll(queries.quarterly_score_summary(spark, sf0001)).count() == 0
+
+
+def _summary_after(spark, out, source, loans):
+    jobs.run_summary_stream(spark, source, loans, out)
+    newest = common.latest_version(spark, f"{out}/summary")
+    return spark.read.parquet(common.version_path(f"{out}/summary", newest))
+
+
+def test_late_score_rows_withdraw_their_loans(spark, scratch):
+    loans = builders.loans(
+        spark,
+        [{"loan_identifier": i, "borrower_credit_score": 600 + 10 * i} for i in range(1, 7)]
+        + [{"loan_identifier": 6}, {"loan_identifier": 7, "original_ltv": Decimal("500.00")}, {"loan_identifier": 8, "borrower_credit_score": None}],
+    )
+    batches = [
+        # Loan 2 comes twice at once, 6 has two loan rows, 7 breaks a rule, 9 is no loan.
+        [{"loan_identifier": i, "vs4_trimerge": 640 + i} for i in (1, 2, 2, 3, 4, 6, 7, 8, 9)],
+        [{"loan_identifier": 1, "vs4_trimerge": 800}, {"loan_identifier": 5, "acquisition_quarter": ""}],
+        [{"loan_identifier": 1}, {"loan_identifier": 5}, {"loan_identifier": 5}, {"loan_identifier": 2}],
+        [{"loan_identifier": 3}, {"loan_identifier": 4}, {"loan_identifier": 8}],  # nothing is left
+    ]
+    source, out = os.path.join(scratch, "arriving"), os.path.join(scratch, "out")
+    arrived = []
+    for number, rows in enumerate(batches):
+        arrived += rows
+        builders.scores(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        got = _summary_after(spark, out, source, loans)
+        valid, _ = comparison.build_comparison_rows(loans, builders.scores(spark, arrived))
+        expected = stats.quarterly_score_summary(valid)
+        assert got.collect() == expected.collect(), number
+        assert got.count() == [1, 2, 1, 0][number]
+
+
+def test_summary_stream_repeats_a_stopped_batch(spark, scratch):
+    loans = builders.loans(spark, [{"loan_identifier": i} for i in (1, 2)])
+    source, out = os.path.join(scratch, "arriving"), os.path.join(scratch, "out")
+    for keys in ([1, 2], [1]):
+        builders.scores(spark, [{"loan_identifier": i} for i in keys]).coalesce(1).write.mode("append").parquet(source)
+        last = _summary_after(spark, out, source, loans).collect()
+    assert last[0].loan_count == 1
+    for name in ("1", ".1.crc"):  # as if the job had stopped before its commit
+        os.remove(os.path.join(out, "_checkpoint", "commits", name))
+    shutil.rmtree(common.version_path(f"{out}/summary", 1))
+    assert _summary_after(spark, out, source, loans).collect() == last
