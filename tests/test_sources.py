@@ -141,3 +141,27 @@ def test_score_files(spark, scratch):
     assert tuple(rows[1])[2:] == (9999, None, 1, 2, 3)
     quarantined = spark.read.parquet(f"{scratch}/bad").collect()
     assert sorted((r.source_file, r.rejected) for r in quarantined) == sorted(("b.txt", line) for line in bad)
+
+
+def test_archives_are_read_by_path_whatever_their_size(spark, scratch):
+    """The archive begins after 3 GB that take no disk space; its path has characters that URIs escape."""
+    folder = os.path.join(scratch, "July 2024 #1%20")
+    os.makedirs(folder)
+    lines = [f"{i}|é" for i in range(120_000)]
+    with open(os.path.join(folder, "large.psv.zip"), "wb") as file:
+        file.seek(3 << 30)
+        with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
+            archive.writestr("notes.txt", "notes")
+            archive.writestr("loans.csv", "\n".join(lines))
+    got = archives.read_zip_lines(spark, folder)
+    rows = got.orderBy("line_number").collect()
+    assert [r.line for r in rows] == lines
+    assert {r.source_file for r in rows} == {"large.psv"}
+
+
+def test_archives_elsewhere_are_read_by_spark(spark, scratch):
+    with zipfile.ZipFile(os.path.join(scratch, "small.psv.zip"), "w") as archive:
+        archive.writestr("loans.csv", "a\nb\n")
+    by_path = archives.read_zip_lines(spark, scratch)
+    by_spark = archives.read_zip_lines(spark, scratch, opened_by_path=())
+    assert sorted(by_path.collect()) == sorted(by_spark.collect()) and by_path.count() == 3
