@@ -10,7 +10,7 @@ repeated many times on both sides costs one row per distinct value instead of th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelens.functions.expressions import (
@@ -20,6 +20,7 @@ from scorelens.functions.expressions import (
     status_is_delinquent,
     status_is_whole,
 )
+from scorelens.session import materialize
 
 KEY = "loan_identifier"
 FICO = "borrower_credit_score"
@@ -101,22 +102,35 @@ def cohort_weights(
     )
 
 
-def _last_key(cohort: DataFrame, n: int) -> int | None:
+def counted_cohort(loans: DataFrame, scores: DataFrame, score_range: tuple[int, int] = (SCORE_MIN, SCORE_MAX)) -> DataFrame:
+    """The rows of ``analysis_cohort`` with equal ones reduced to one, and their number as ``weight``.
+
+    Each side is counted before the join, so a loan key repeated on both sides costs one row per
+    distinct value rather than the product of its repeats.
+    """
+    lhs = cohort_loans(loans, score_range).groupBy(KEY, F.col(FICO).alias("fico_score"), STATUS)
+    rhs = cohort_scores(scores, score_range).groupBy(KEY, VS4)
+    lhs, rhs = lhs.agg(F.count(F.lit(1)).alias("loan_weight")), rhs.agg(F.count(F.lit(1)).alias("score_weight"))
+    labeled = lhs.join(rhs, KEY).withColumn("is_delinquent", status_is_delinquent(STATUS))
+    return labeled.select(*COHORT_COLUMNS, (F.col("loan_weight") * F.col("score_weight")).alias("weight"))
+
+
+def _last_key(counts: DataFrame, n: int) -> int | None:
     """A loan key up to which at least ``n`` rows lie, and few more; None if there are no more than ``n``.
 
-    Rows are counted per key range. The range that holds the n-th row is divided again while it holds
-    more than ``n`` rows, so at most ``KEY_RANGES`` counts reach the driver at a time.
+    ``counts`` holds the ``rows`` of each key ``k``. They are added up per key range. The range that holds
+    the n-th row is divided again while it holds more than ``n`` rows, so at most ``KEY_RANGES`` sums reach
+    the driver at a time.
     """
-    keys = cohort.select(F.col(KEY).cast("decimal(20,0)").alias("k"))
-    low, high, total = keys.agg(F.min("k"), F.max("k"), F.count("k")).first()
-    if total <= n:
+    low, high, total = counts.agg(F.min("k"), F.max("k"), F.sum("rows")).first()
+    if (total or 0) <= n:
         return None
     low, high = int(low), int(high)
     wanted = n
     while True:
         width = (high - low) // KEY_RANGES + 1
         place = F.expr(f"(k - ({low}BD)) div {width}BD").alias("place")
-        ranges = keys.where(F.col("k").between(low, high)).groupBy(place).agg(F.count("k"))
+        ranges = counts.where(F.col("k").between(low, high)).groupBy(place).agg(F.sum("rows"))
         for place, rows in sorted(ranges.collect()):
             if rows >= wanted:
                 break
@@ -129,11 +143,22 @@ def _last_key(cohort: DataFrame, n: int) -> int | None:
 def cohort_limit(cohort: DataFrame, n: int = 100_000) -> DataFrame:
     """The first ``n`` cohort rows in a fixed order, a repeatable replacement for an arbitrary limit.
 
-    Rows equal in every ordering column are identical, so the kept set does not depend on
-    partitioning. Rows past the key of the n-th row are filtered out in the scans, so the last task gets
-    little more than ``n`` rows, whatever the number of partitions.
+    Rows equal in every ordering column are identical, so the kept set does not depend on partitioning.
+    ``cohort`` may hold each row once with its number as ``weight``. The whole cohort is computed once, to
+    store the rows per loan key. Rows past the key of the n-th row are then filtered out in the scans. The
+    last task gets the others counted, and repeats them only up to the limit.
     """
-    last = _last_key(cohort, n)
+    counted = "weight" in cohort.columns
+    weight = F.col("weight") if counted else F.lit(1)
+    counts = cohort.groupBy(F.col(KEY).cast("decimal(20,0)").alias("k")).agg(F.sum(weight).alias("rows"))
+    last = _last_key(materialize(counts.where("k is not null"), "cohort-keys"), n)
     if last is not None:
         cohort = cohort.where(F.col(KEY) <= last)
-    return cohort.orderBy(KEY, "fico_score", "vs4_trimerge", "delinquency_status").limit(n)
+    order = [KEY, "fico_score", "vs4_trimerge", "delinquency_status"]
+    if not counted:
+        cohort = cohort.groupBy(*COHORT_COLUMNS).agg(F.count(F.lit(1)).alias("weight"))
+    through = F.sum("weight").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    kept = cohort.withColumn("left", F.lit(n) - through + F.col("weight")).where("left > 0")
+    copies = F.sequence(F.lit(1), F.least("weight", "left").cast("int"))
+    repeated = kept.select(*COHORT_COLUMNS, F.explode(copies))
+    return repeated.select(*COHORT_COLUMNS).orderBy(*order)

@@ -150,7 +150,7 @@ def analysis_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.cohort_limit(analysis_cohort(spark, data_dir))
+    return C.cohort_limit(C.counted_cohort(*_inputs(spark, data_dir)))
 
 
 def score_moments(spark: SparkSession, data_dir: str) -> DataFrame:

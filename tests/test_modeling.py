@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scorelens.operators import cohort as C
 from scorelens.operators import modeling as MD
 from scorelens.plans import analysis, queries
+from tests import builders
 
 
 def _cohort(spark, n0: int, n1: int, parts: int):
@@ -124,3 +125,17 @@ def test_joint_fit_reaches_the_penalized_optimum(spark, sf0001):
         assert abs(loss - got[name].mean_log_loss) < 1e-9
         bad, good = margin[late == 1][:, None], margin[late == 0][None, :]
         assert abs(np.mean((bad > good) + 0.5 * (bad == good)) - got[name].auc) < 1e-9
+
+
+def test_cohort_limit_within_one_heavy_key(spark):
+    """One loan key has 1,800,000 merged rows from 3,000 loan rows and 600 score rows, in two statuses."""
+    heavy = [{"loan_identifier": 5, "delinquency_status": "00" if i < 2000 else "02"} for i in range(3000)]
+    loans = builders.loans(spark, [{"loan_identifier": 3}, {"loan_identifier": 9}, *heavy])
+    scores = builders.scores(spark, [{"loan_identifier": i} for i in [3, 9] + [5] * 600])
+    counted = C.counted_cohort(loans, scores)
+    assert counted.count() == 4
+    for n, expected in ((1, {3: 1}), (1000, {3: 1, 5: 999}), (1_300_000, {3: 1, 5: 1_299_999}), (2_000_000, {3: 1, 5: 1_800_000, 9: 1})):
+        kept = C.cohort_limit(counted, n)
+        assert {r.loan_identifier: r["count"] for r in kept.groupBy("loan_identifier").count().collect()} == expected
+    late = C.cohort_limit(counted, 1_300_000).where("is_delinquent = 1").count()
+    assert late == 1_300_000 - 1 - 2000 * 600
