@@ -149,6 +149,20 @@ def test_spelling_of_many_close_words(spark):
     assert len(found) == len(counts) and {tuple(row) for row in found} == _grouped(counts)
 
 
+def test_spelling_keeps_its_vocabulary_out_of_the_driver(spark):
+    """A vocabulary whose files are small is still joined by shuffling: any broadcast would fail here."""
+    rows = spark.createDataFrame([("lantern", 9), ("lanterm", 4), ("lantrm", 2), ("meadow", 5)], "word string, n long")
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1")
+    try:
+        found = spelling.spelling_variants(rows).select("word", "form", "root").collect()
+    finally:
+        spark.conf.set(limit, before)
+    lantern = {("lantern", None, "lantern"), ("lanterm", "lantern", "lantern"), ("lantrm", "lanterm", "lantern")}
+    assert {tuple(row) for row in found} == lantern | {("meadow", None, "meadow")}
+
+
 def test_portions_of_a_long_text_end_between_words(monkeypatch):
     monkeypatch.setattr(spelling, "_PORTION", 5)
     text = "harbour of lanterns, and meadows"
