@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,33 +62,21 @@ def duplicate_row_report(tables: dict[str, DataFrame]) -> DataFrame:
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows where it is NULL and distinct non-null values.
 
-    Each table is unpivoted to (column, value as text) and counted per pair, so all columns share one
-    shuffle and each value is reduced map-side. Text is compared exactly; the text form of typed
-    values is one-to-one.
+    Every column is counted by itself: its values are grouped, in their own type, and reduced map-side. A
+    task then reads one column and holds the values of that column only, however many the table has. Text
+    is compared exactly.
     """
     parts = []
     for name, df in tables.items():
-        cols = df.columns
-        long = df.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                        for c in cols
-                    ]
-                )
+        for column in df.columns:
+            per_value = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            parts.append(
+                per_value.agg(
+                    F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+                    F.count("value").cast("bigint").alias("distinct_count"),
+                ).select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "null_count", "distinct_count")
             )
-        )
-        per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-        g = per_value.groupBy("column_name").agg(
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
-            F.count("value").cast("bigint").alias("distinct_count"),
-        )
-        parts.append(g.select(F.lit(name).alias("table_name"), "column_name", "null_count", "distinct_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def approx_distinct_loans_by_seller(

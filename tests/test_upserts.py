@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from scorelens.operators import comparison as CT
+from scorelens.operators import quality as Q
 from scorelens.operators import roc as R
 from scorelens.plans import analysis, deliveries
 from scorelens.sources import delimited as D
@@ -31,6 +33,14 @@ def test_comparison_upsert_twice(spark, sf0001, scratch):
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 2 * bad.count()
 
 
+def test_null_profile_reads_each_column_by_itself(spark, scratch):
+    spark.createDataFrame([(1, "a", None), (1, "A ", None), (2, None, None)], "x int, y string, z date").write.parquet(f"{scratch}/t")
+    profile = Q.column_null_profile({"t": spark.read.parquet(f"{scratch}/t")})
+    assert {tuple(r) for r in profile.collect()} == {("t", "x", 0, 2), ("t", "y", 1, 2), ("t", "z", 3, 0)}
+    scans = re.findall(r"ReadSchema: struct<([^>]*)>", profile._jdf.queryExecution().executedPlan().toString())
+    assert scans and all("," not in columns for columns in scans)
+
+
 def test_every_score_has_a_row_without_data(spark):
     empty = spark.createDataFrame([], "a int, b int, is_delinquent int")
     assert {(r.score, r.auc, r.positives) for r in R.score_auc(empty, ["a", "b"]).collect()} == {("a", None, 0), ("b", None, 0)}
