@@ -16,6 +16,26 @@ from scorelens.operators.merge import KEY
 
 ORDER = ["reporting_period", "delivered_at"]
 
+# Size of the bitmap that marks keys, 16 MB, and of each of the pieces it is kept in.
+KEY_BITS = 1 << 27
+PIECE_BITS = 1 << 15
+
+
+def split_by_keys(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose key may be one of ``others``, and the rows whose key certainly is not.
+
+    The keys of ``others`` are marked by hash in a bitmap of fixed size that every task gets, so no row is
+    shuffled. Different keys may share a mark, so the first part can also hold rows of a few other keys.
+    """
+    place = lambda of: F.pmod(F.xxhash64(F.col(key).cast(of)), F.lit(KEY_BITS))
+    kind = rows.schema[key].dataType
+    piece, bit = F.expr(f"_place DIV {PIECE_BITS}"), F.col("_place") % PIECE_BITS
+    marks = others.select(place(kind).alias("_place")).groupBy(piece.alias("_piece")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (piece == F.col("_piece")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    placed = rows.withColumn("_place", place(kind))
+    return tuple(placed.join(F.broadcast(marks), marked, how).drop("_place") for how in ("left_semi", "left_anti"))
+
 
 def current_rows(df: DataFrame, key: str = KEY, order: list[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` values; identical repeats collapse.
@@ -98,10 +118,10 @@ def _agreed_latest(rows: DataFrame, columns: list[str], name: str, key: str = KE
 def field_changes(before: DataFrame, delivered: DataFrame, columns: list[str], key: str = KEY) -> DataFrame:
     """How many loans' values a delivery changes, fills or empties, one row per column.
 
-    Compared are loans with rows on both sides whose latest rows agree on each side. Only loans of the
-    delivery are looked up on file.
+    Compared are loans with rows on both sides whose latest rows agree on each side. Rows on file of other
+    loans are left out before anything is shuffled.
     """
-    known = before.join(delivered.select(key).distinct(), key, "left_semi")
+    known, _ = split_by_keys(before, delivered, key)
     pairs = _agreed_latest(known, columns, "old", key).join(_agreed_latest(delivered, columns, "new", key), key)
     kinds = {
         "changed": lambda old, new: old != new,

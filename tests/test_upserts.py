@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from scorelens.operators import comparison as CT
 from scorelens.operators import quality as Q
 from scorelens.operators import roc as R
+from scorelens.operators import snapshots as SN
 from scorelens.plans import analysis, deliveries
 from scorelens.sources import delimited as D
 from scorelens.sources import tables
+from tests import builders
 
 
 def test_comparison_upsert_twice(spark, sf0001, scratch):
@@ -33,6 +35,30 @@ def test_comparison_upsert_twice(spark, sf0001, scratch):
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 2 * bad.count()
 
 
+def test_keys_are_split_with_nulls_and_repeats(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("b", 4)], "key string, n int")
+    keys = spark.createDataFrame([("a",), ("c",), ("a",)], "key string")
+    touched, rest = SN.split_by_keys(rows, keys, "key")
+    assert sorted(r.n for r in touched.collect()) == [1, 2] and sorted(r.n for r in rest.collect()) == [3, 4]
+    touched, rest = SN.split_by_keys(rows, keys.limit(0), "key")
+    assert touched.isEmpty() and rest.count() == 4
+
+
+def test_field_changes_leave_out_other_loans_before_shuffling(spark, scratch):
+    builders.loans(spark, [{"loan_identifier": i} for i in range(100)]).write.parquet(f"{scratch}/table")
+    delivered = builders.loans(spark, [{"loan_identifier": 7, "zip3": "002"}])
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        changes = SN.field_changes(spark.read.parquet(f"{scratch}/table"), delivered, ["zip3"])
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in changes.collect()] == [("zip3", 1, 0, 1, 0)]
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
 def test_null_profile_reads_each_column_by_itself(spark, scratch):
     spark.createDataFrame([(1, "a", None), (1, "A ", None), (2, None, None)], "x int, y string, z date").write.parquet(f"{scratch}/t")
     profile = Q.column_null_profile({"t": spark.read.parquet(f"{scratch}/t")})
