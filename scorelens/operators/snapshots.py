@@ -44,10 +44,9 @@ def current_rows(df: DataFrame, key: str = KEY, order: list[str] | None = None)
     whole row (columns compared in table order, NULL lowest) is kept, so the choice is repeatable.
     """
     order = order or ORDER
-    cols = df.columns
-    ranked = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in cols])
-    best = df.groupBy(key).agg(F.max(ranked).alias("_row"))
-    return best.select(*[F.col("_row")[c].alias(c) for c in cols])
+    ranked = [*order, *[c for c in df.columns if c not in (key, *order)]]
+    best = df.groupBy(key).agg(F.max(F.struct(*ranked)).alias("_row"))
+    return best.select(*[key if c == key else F.col("_row")[c].alias(c) for c in df.columns])
 
 
 def snapshot_upsert(existing: DataFrame, delivered: DataFrame, key: str = KEY) -> DataFrame:
@@ -59,6 +58,12 @@ def snapshot_upsert(existing: DataFrame, delivered: DataFrame, key: str = KEY) -
     return current_rows(existing.unionByName(delivered.select(*existing.columns)), key)
 
 
+def snapshot_update(current: DataFrame, delivered: DataFrame, key: str = KEY) -> DataFrame:
+    """``snapshot_upsert`` for a table that has one row per loan already: only loans of the delivery are shuffled."""
+    touched, rest = split_by_keys(current, delivered, key)
+    return rest.unionByName(snapshot_upsert(touched, delivered, key))
+
+
 def upsert_counts(before: DataFrame, after: DataFrame, key: str = KEY) -> DataFrame:
     """Loans inserted, updated (row changed) and unchanged between two one-row-per-loan tables."""
     cols = after.columns
@@ -83,22 +88,23 @@ def comparison_upsert(
     """
     cols = existing.columns
     ts = F.lit(batch_time).cast("timestamp")
-    kept = existing.join(batch.select(key), key, "left_anti")
-    created = existing.select(key, F.col("created_at").alias("_created"))
+    touched, rest = split_by_keys(existing, batch, key)
+    kept = rest.select(*cols).unionByName(touched.join(batch.select(key), key, "left_anti").select(*cols))
+    created = touched.select(key, F.col("created_at").alias("_created"))
     changed = (
         batch.join(created, key, "left")
         .withColumn("created_at", F.coalesce(F.col("_created"), ts))
         .withColumn("updated_at", ts)
         .select(*cols)
     )
-    return kept.select(*cols).unionByName(changed)
+    return kept.unionByName(changed)
 
 
 def comparison_upsert_counts(existing: DataFrame, batch: DataFrame, key: str = "loan_identifier") -> DataFrame:
     """Loans inserted (new), updated (in both) and unchanged (table only) by a comparison upsert."""
-    e = existing.select(key).withColumn("_e", F.lit(True))
+    touched, rest = split_by_keys(existing.select(key).withColumn("_e", F.lit(True)), batch, key)
     b = batch.select(key).withColumn("_b", F.lit(True))
-    j = e.join(b, key, "full")
+    j = touched.join(b, key, "full").unionByName(rest, allowMissingColumns=True)
     return j.agg(
         F.count_if(F.col("_e").isNull()).alias("inserted"),
         F.count_if(F.col("_e") & F.col("_b")).alias("updated"),

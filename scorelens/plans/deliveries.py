@@ -131,7 +131,7 @@ def run_snapshot_upsert(existing: DataFrame, delivered: DataFrame, table: str) -
     before = current_version(existing.sparkSession, table)
     if before is None:
         before = publish_version(SN.current_rows(existing), table)
-    return SN.upsert_counts(before, publish_version(SN.snapshot_upsert(before, delivered), table))
+    return SN.upsert_counts(before, publish_version(SN.snapshot_update(before, delivered), table))
 
 
 def loan_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,11 +140,19 @@ def loan_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_version(spark, table)
 
 
+def delivered_comparison(
+    delivered: DataFrame, scores: DataFrame, batch_time: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Valid and quarantined comparison rows of a delivery; scores of other loans are left out before shuffling."""
+    known, _ = SN.split_by_keys(scores, delivered, KEY)
+    return CT.build_comparison_rows(delivered, known, batch_time)
+
+
 def comparison_batch(
     spark: SparkSession, data_dir: str, batch_time: datetime
 ) -> tuple[DataFrame, DataFrame]:
     """Valid and quarantined comparison rows built from the delivery, with the batch time as load time."""
-    return CT.build_comparison_rows(delivered_rows(spark, data_dir), tables.scores(spark, data_dir), batch_time)
+    return delivered_comparison(delivered_rows(spark, data_dir), tables.scores(spark, data_dir), batch_time)
 
 
 def run_comparison_upsert(
@@ -239,7 +247,7 @@ def delivery_file_withdrawal(spark: SparkSession, data_dir: str, source_file: st
     loans, scores = tables.loans(spark, data_dir), tables.scores(spark, data_dir)
     delivered = materialize(delivered_rows(spark, data_dir), "delivered-rows")
     existing, _ = CT.build_comparison_rows(loans, scores, batch_time)
-    batch, quarantined = CT.build_comparison_rows(delivered, scores, batch_time)
+    batch, quarantined = delivered_comparison(delivered, scores, batch_time)
     run_comparison_upsert(existing, batch, quarantined, batch_time, root)
     if source_file is None:
         source_file = tables.loan_lines(spark, data_dir).agg(F.min("source_file")).first()[0]
@@ -278,7 +286,12 @@ def quarter_changes(before: DataFrame, after: DataFrame, batch_time: datetime) -
     quarter, gap = "acquisition_quarter", F.avg("score_difference")
     held = before.select("loan_identifier", F.lit(True).alias("held"))
     replaced = F.col("held") & (F.col("updated_at") == F.lit(batch_time))
-    now = after.join(held, "loan_identifier", "left").groupBy(quarter).agg(
+    # Rows that the batch did not write were in the table before, and need not be looked up.
+    written = F.coalesce(F.col("updated_at") == F.lit(batch_time), F.lit(False))
+    new = after.where(written)
+    known, _ = SN.split_by_keys(held, new, "loan_identifier")
+    looked_up = new.join(known, "loan_identifier", "left")
+    now = looked_up.unionByName(after.where(~written).withColumn("held", F.lit(True))).groupBy(quarter).agg(
         F.count_if(F.col("held").isNull()).alias("loans_inserted"),
         F.count_if(replaced).alias("loans_updated"),
         gap.alias("avg_score_diff_after"),
@@ -313,7 +326,7 @@ def run_monthly_delivery(
     if before is None:
         before = publish_comparison(comparison, table, database)
     batch_time = datetime.now(timezone.utc)
-    batch, quarantined = CT.build_comparison_rows(delivered, scores, batch_time)
+    batch, quarantined = delivered_comparison(delivered, scores, batch_time)
     run_comparison_upsert(before, batch, quarantined, batch_time, f"{root}/comparison", database)
     return quarter_changes(before, current_version(spark, table), batch_time)
 

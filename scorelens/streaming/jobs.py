@@ -220,7 +220,7 @@ def run_snapshot_upsert_stream(
         prev = common.latest_version(spark, table, below=batch_id + 1)
         current = spark.read.schema(LOAN_SNAPSHOTS).parquet(common.version_path(table, prev))
         delivered = D.typed_rows(batch, ["source_file", "delivered_at"]).select(*LOAN_COLUMNS)
-        SN.snapshot_upsert(current, delivered).write.mode("overwrite").parquet(
+        SN.snapshot_update(current, delivered).write.mode("overwrite").parquet(
             common.version_path(table, batch_id + 1)
         )
         batch.unpersist()

@@ -35,6 +35,19 @@ def test_comparison_upsert_twice(spark, sf0001, scratch):
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 2 * bad.count()
 
 
+def test_an_update_shuffles_only_delivered_loans(spark, scratch):
+    rows = [{"loan_identifier": i, "zip3": "001"} for i in range(2000)]
+    builders.loans(spark, rows).write.parquet(f"{scratch}/table")
+    table = spark.read.parquet(f"{scratch}/table")
+    later = datetime(2024, 8, 1)
+    delivered = builders.loans(spark, [{"loan_identifier": i, "zip3": "002", "delivered_at": later} for i in (7, 1999, 5000)])
+    touched, rest = SN.split_by_keys(table, delivered, "loan_identifier")
+    assert touched.count() < 10 and touched.count() + rest.count() == 2000
+    found = SN.snapshot_update(table, delivered)
+    assert found.exceptAll(SN.snapshot_upsert(table, delivered)).isEmpty() and found.count() == 2001
+    assert {r.loan_identifier for r in found.where("zip3 = '002'").collect()} == {7, 1999, 5000}
+
+
 def test_keys_are_split_with_nulls_and_repeats(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("b", 4)], "key string, n int")
     keys = spark.createDataFrame([("a",), ("c",), ("a",)], "key string")
